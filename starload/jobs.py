@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators import dimensions, fact, monitoring, patients, quality
+from starload.operators import analytics, deliveries, dimensions, fact, monitoring, patients, quality
 from starload.plans import refresh
 from starload.plans.warehouse import Warehouse
+from starload.sources import landing
 from starload.sources.feeds import read_table, with_arrival
 from starload.session import apply_recommended_conf, scratch_path
 
@@ -264,3 +265,180 @@ def patient_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
 def fact_with_current_patient(spark: SparkSession, folder: str) -> DataFrame:
     tests, _ = _feeds(spark, folder)
     return patients.fact_with_current_patient(tests, _current_patients(spark, folder))
+
+
+# ---- raw landing files ---------------------------------------------------------------
+
+def _landing(spark: SparkSession, folder: str) -> DataFrame:
+    from starload.schemas import LANDING_LINES
+
+    apply_recommended_conf(spark)
+    return spark.read.schema(LANDING_LINES).parquet(f"{folder.rstrip('/')}/landing_lines.parquet")
+
+
+def landing_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine every landing line a strict load rejects; returns the stored quarantine."""
+    bad = landing.bad_lines(_landing(spark, folder))
+    path = scratch_path(spark, "quarantine")
+    bad.write.parquet(path)
+    return spark.read.parquet(path).select("file_name", "line_no", "reason")
+
+
+def landing_file_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.file_verdicts(_landing(spark, folder))
+
+
+def schema_drift_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.drift_keys(_landing(spark, folder))
+
+
+def _stage_files(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """Append the records of accepted files to the feed's staging table; list rejected files."""
+    records, rejected = landing.accepted_records(_landing(spark, folder), feed)
+    staged = scratch_path(spark, f"staging-{feed}")
+    records.write.mode("append").parquet(staged)
+    rejected.write.parquet(scratch_path(spark, f"rejected-{feed}"))
+    return spark.read.parquet(staged)
+
+
+def stage_test_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _stage_files(spark, folder, "bloodtests")
+
+
+def stage_patient_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _stage_files(spark, folder, "patients")
+
+
+# ---- deliveries ----------------------------------------------------------------------
+
+def _manifest(spark: SparkSession, folder: str) -> DataFrame:
+    apply_recommended_conf(spark)
+    return read_table(spark, folder, "feed_files")
+
+
+def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.redelivered_files(_manifest(spark, folder))
+
+
+def dedup_test_feed(spark: SparkSession, folder: str) -> DataFrame:
+    tests, _ = _feeds(spark, folder)
+    return deliveries.dedup_test_feed(tests)
+
+
+def duplicate_test_rows(spark: SparkSession, folder: str) -> DataFrame:
+    tests, _ = _feeds(spark, folder)
+    return deliveries.duplicate_test_rows(tests)
+
+
+def manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    tests, pats = _feeds(spark, folder)
+    return deliveries.manifest_reconciliation(_manifest(spark, folder), tests, pats)
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    tests, _ = _feeds(spark, folder)
+    return deliveries.late_arrivals(tests, _manifest(spark, folder))
+
+
+def delivery_lag_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.delivery_lag_stats(_manifest(spark, folder))
+
+
+def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.feed_freshness(_manifest(spark, folder))
+
+
+def date_encoding_report(spark: SparkSession, folder: str) -> DataFrame:
+    tests, _ = _feeds(spark, folder)
+    return deliveries.date_encoding_report(tests, _manifest(spark, folder))
+
+
+def tests_before_patient(spark: SparkSession, folder: str) -> DataFrame:
+    tests, pats = _feeds(spark, folder)
+    return deliveries.tests_before_patient(tests, pats, _manifest(spark, folder))
+
+
+def sender_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    tests, pats = _feeds(spark, folder)
+    return deliveries.sender_quality_scorecard(tests, _manifest(spark, folder), pats)
+
+
+# ---- analytics -----------------------------------------------------------------------
+
+def _fact_current(spark: SparkSession, folder: str) -> DataFrame:
+    tests, _ = _feeds(spark, folder)
+    return patients.fact_with_current_patient(tests, _current_patients(spark, folder))
+
+
+def daily_test_volume(spark: SparkSession, folder: str) -> DataFrame:
+    tests, _ = _feeds(spark, folder)
+    return analytics.daily_test_volume(tests)
+
+
+def lab_monthly_stats(spark: SparkSession, folder: str) -> DataFrame:
+    tests, _ = _feeds(spark, folder)
+    return analytics.lab_monthly_stats(tests)
+
+
+def doctor_panel_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.doctor_panel_stats(_fact_current(spark, folder))
+
+
+def risk_factor_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.risk_factor_cube(_fact_current(spark, folder))
+
+
+def top_labs_by_volume(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    tests, _ = _feeds(spark, folder)
+    return analytics.top_labs_by_volume(tests, k)
+
+
+def busiest_patients(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    tests, _ = _feeds(spark, folder)
+    return analytics.busiest_patients(tests, k)
+
+
+def cholesterol_gluc_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    tests, _ = _feeds(spark, folder)
+    return analytics.cholesterol_gluc_crosstab(tests)
+
+
+def patient_daily_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    tests, _ = _feeds(spark, folder)
+    return analytics.patient_daily_timeline(tests)
+
+
+def cholesterol_rise_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    tests, _ = _feeds(spark, folder)
+    return analytics.cholesterol_rise_alerts(analytics.patient_daily_timeline(tests))
+
+
+def lab_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    tests, _ = _feeds(spark, folder)
+    return analytics.lab_volume_anomalies(tests)
+
+
+def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    tests, _ = _feeds(spark, folder)
+    return analytics.monthly_cohort_retention(tests)
+
+
+def approx_distinct_patients_per_lab(spark: SparkSession, folder: str) -> DataFrame:
+    tests, _ = _feeds(spark, folder)
+    return analytics.approx_distinct_patients_per_lab(tests)
+
+
+def approx_pressure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    tests, _ = _feeds(spark, folder)
+    return analytics.approx_pressure_quantiles(tests)
+
+
+def stratified_sample_tests(spark: SparkSession, folder: str, fraction: float = 0.01,
+                            seed: int = 17) -> DataFrame:
+    tests, _ = _feeds(spark, folder)
+    return analytics.stratified_sample_tests(tests, fraction, seed)
+
+
+def approx_heavy_patients(spark: SparkSession, folder: str, support: float = 0.01) -> DataFrame:
+    tests, _ = _feeds(spark, folder)
+    return analytics.approx_heavy_patients(tests, support)

@@ -111,3 +111,10 @@ LABORATORY = TableSpec(
 
 WAREHOUSE_TABLES = [STAGING_LOGS, STAGING_PATIENT, BLOODTEST, PATIENT, DOCTOR, LABORATORY]
 TABLES_BY_NAME = {t.name: t for t in WAREHOUSE_TABLES}
+
+# Raw landing files: one row per line of a JSON Lines file, read with this fixed schema.
+LANDING_LINES = T.StructType([
+    T.StructField("file_name", STRING),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("line", STRING),
+])

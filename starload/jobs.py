@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators import analytics, deliveries, dimensions, fact, monitoring, patients, quality
+from starload.operators import (
+    analytics, deliveries, dimensions, entities, fact, models, monitoring, patients, quality,
+)
 from starload.plans import refresh
 from starload.plans.warehouse import Warehouse
 from starload.sources import landing
@@ -442,3 +444,27 @@ def stratified_sample_tests(spark: SparkSession, folder: str, fraction: float =
 def approx_heavy_patients(spark: SparkSession, folder: str, support: float = 0.01) -> DataFrame:
     tests, _ = _feeds(spark, folder)
     return analytics.approx_heavy_patients(tests, support)
+
+
+def vital_outliers_by_lab(spark: SparkSession, folder: str, z_limit: float = 4.0) -> DataFrame:
+    tests, _ = _feeds(spark, folder)
+    return analytics.vital_outliers_by_lab(tests, z_limit)
+
+
+# ---- patient matching and models -------------------------------------------------------
+
+def patient_entity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of patient ids linked by a shared normalised name or address."""
+    _, pats = _feeds(spark, folder)
+    return entities.entity_groups(pats)
+
+
+def cardio_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the cardiovascular risk model, save it and score the held-out tests."""
+    model_path = scratch_path(spark, "cardio-model")
+    return models.cardio_risk_model(_fact_current(spark, folder), model_path)
+
+
+def patient_vitals_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    tests, _ = _feeds(spark, folder)
+    return models.patient_vitals_clusters(tests, _current_patients(spark, folder), k)

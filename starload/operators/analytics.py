@@ -257,3 +257,38 @@ def approx_heavy_patients(tests: DataFrame, support: float = 0.01, error: float
     summaries = rows.mapInPandas(heavy_hitter_summaries(counters), "patient_id long, c long")
     merged = summaries.groupBy("patient_id").agg(F.sum("c").cast("long").alias("approx_tests"))
     return merged.where(F.col("approx_tests") >= (support - error / 2.0) * n)
+
+
+def vital_outliers_by_lab(tests: DataFrame, z_limit: float = 4.0) -> DataFrame:
+    """Systolic values far from their laboratory's mean: one row per (lab_id, ap_hi) with |z| > z_limit.
+
+    Rows are first counted per (laboratory, value), a few hundred rows per laboratory,
+    and the mean and population deviation come from those counts; a laboratory with
+    deviation 0 has no outliers.
+    """
+    values = tests.where(F.col("lab_id").isNotNull() & F.col("ap_hi").isNotNull()).groupBy(
+        "lab_id", "ap_hi"
+    ).agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
+    per_lab = Window.partitionBy("lab_id")
+    n = F.sum("n_rows").over(per_lab)
+    with_mean = values.withColumn("_mean", F.sum(F.col("ap_hi") * F.col("n_rows")).over(per_lab) / n)
+    with_sd = with_mean.withColumn(
+        "_sd", F.sqrt(F.sum(F.col("n_rows") * (F.col("ap_hi") - F.col("_mean")) ** 2).over(per_lab) / n)
+    )
+    scored = with_sd.where(F.col("_sd") > 0).withColumn(
+        "z", (F.col("ap_hi") - F.col("_mean")) / F.col("_sd")
+    )
+    return scored.where(F.abs("z") > z_limit).select("lab_id", "ap_hi", "z", "n_rows")
+
+
+# DuckDB statement of vital_outliers_by_lab with the default limit, used to test it.
+VITAL_OUTLIERS_BY_LAB_SQL = """
+WITH s AS (
+  SELECT lab_id, avg(ap_hi) AS m, stddev_pop(ap_hi) AS sd FROM test_feed
+  WHERE lab_id IS NOT NULL AND ap_hi IS NOT NULL GROUP BY lab_id
+)
+SELECT t.lab_id, t.ap_hi, (t.ap_hi - s.m) / s.sd AS z, count(*) AS n_rows
+FROM test_feed t JOIN s USING (lab_id)
+WHERE t.ap_hi IS NOT NULL AND s.sd > 0 AND abs((t.ap_hi - s.m) / s.sd) > 4
+GROUP BY t.lab_id, t.ap_hi, s.m, s.sd
+"""

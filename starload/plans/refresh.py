@@ -86,7 +86,7 @@ def backfill_fact_range(tests: DataFrame, patients: DataFrame, path: str,
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day").parquet(path)
     )
-    stored = tests.sparkSession.read.parquet(path)
+    stored = tests.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.where(F.col("day").between(lo, hi))
 
 

@@ -124,14 +124,21 @@ def width_checks(checks: list[tuple[str, str, int, DataFrame, str]]) -> DataFram
 
 
 def column_profile(df: DataFrame, table: str) -> DataFrame:
-    """Per column: rows, NULLs, distinct non-NULL values, smallest and largest as text."""
+    """Per column: rows, NULLs, distinct non-NULL values, smallest and largest as text.
+
+    Counts, minimums and maximums come from one plain aggregate. Distinct values come
+    from a second pass that unpivots the table to ``(column, value as text)`` and drops
+    repeats map-side before the shuffle, so only each task's distinct pairs move; many
+    exact distinct counts in one aggregate would instead copy every row once per column.
+    Text keeps values distinct exactly as the column's type does (integers, one-decimal
+    weights, strings as they are).
+    """
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("__n")]
     for i, c in enumerate(cols):
         col = F.col(f"`{c}`")
         aggs += [
             F.count_if(col.isNull()).alias(f"n{i}"),
-            F.count_distinct(col).alias(f"d{i}"),
             F.min(col).cast("string").alias(f"lo{i}"),
             F.max(col).cast("string").alias(f"hi{i}"),
         ]
@@ -140,14 +147,25 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
         F.struct(
             F.lit(c).alias("column_name"),
             F.col(f"n{i}").cast("long").alias("n_null"),
-            F.col(f"d{i}").cast("long").alias("n_distinct"),
             F.col(f"lo{i}").alias("min_value"),
             F.col(f"hi{i}").alias("max_value"),
         )
         for i, c in enumerate(cols)
     ]))
-    return wide.select(F.lit(table).alias("table_name"), F.col("__n").cast("long").alias("n_rows"), rows.alias("x")).select(
-        "table_name", "x.column_name", "n_rows", "x.n_null", "x.n_distinct", "x.min_value", "x.max_value"
+    stats = wide.select(F.col("__n").cast("long").alias("n_rows"), rows.alias("x")).select(
+        "x.column_name", "n_rows", "x.n_null", "x.min_value", "x.max_value"
+    )
+    as_text = df.select(*[F.col(f"`{c}`").cast("string").alias(f"c{i}") for i, c in enumerate(cols)])
+    pairs = as_text.unpivot([], [f"c{i}" for i in range(len(cols))], "_c", "_v").where(
+        F.col("_v").isNotNull()
+    ).distinct()
+    names = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(f"c{i}"), F.lit(c))])
+    distinct = pairs.groupBy("_c").agg(F.count(F.lit(1)).cast("long").alias("n_distinct")).select(
+        names[F.col("_c")].alias("column_name"), "n_distinct"
+    )
+    return stats.join(distinct, "column_name", "left").select(
+        F.lit(table).alias("table_name"), "column_name", "n_rows", "n_null",
+        F.coalesce("n_distinct", F.lit(0).cast("long")).alias("n_distinct"), "min_value", "max_value",
     )
 
 

@@ -459,6 +459,12 @@ def patient_entity_groups(spark: SparkSession, folder: str) -> DataFrame:
     return entities.entity_groups(pats)
 
 
+def fuzzy_patient_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of patient ids whose names sound alike and whose addresses agree in part."""
+    _, pats = _feeds(spark, folder)
+    return entities.fuzzy_matches(pats)
+
+
 def cardio_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train the cardiovascular risk model, save it and score the held-out tests."""
     model_path = scratch_path(spark, "cardio-model")

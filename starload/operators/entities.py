@@ -63,3 +63,47 @@ def entity_groups(patients: DataFrame) -> DataFrame:
     sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).cast("long").alias("group_size"))
     return grouped.join(sizes, "group_id").select(F.col("id").cast("long"), "group_id", "group_size")
 
+
+
+def _house_number(address: F.Column) -> F.Column:
+    number = F.regexp_extract(address, r"(\d+)", 1)
+    return F.when(number != "", number)
+
+
+def _street_sound(address: F.Column) -> F.Column:
+    letters = F.trim(F.regexp_replace(address, r"[^a-z ]", " "))
+    first_word = F.regexp_extract(letters, r"([a-z]{2,})", 1)
+    return F.when(first_word != "", F.soundex(first_word))
+
+
+def fuzzy_match_keys(patients: DataFrame) -> DataFrame:
+    """Distinct ``(id, key)`` edges that tolerate spelling differences.
+
+    Names are compared by Soundex code, with first and last name in either order. A
+    key needs the name codes plus one address part: the house number or the Soundex
+    code of the street's first word. So "Jon Smyth, 12 Oak St." and "John Smith, 12
+    Oak Street" share keys, while two people with similar names at different
+    addresses do not.
+    """
+    rows = patients.where(F.col("id").isNotNull())
+    first, last, address = (normalize_text(c) for c in ("first_name", "last_name", "address"))
+    a, b = F.soundex(first), F.soundex(last)
+    names = F.when(first.isNotNull() & last.isNotNull(),
+                   F.concat(F.least(a, b), F.lit("/"), F.greatest(a, b)))
+    number, street = _house_number(address), _street_sound(address)
+    keys = rows.select("id", F.explode(F.array(
+        F.when(names.isNotNull() & number.isNotNull(), F.concat(F.lit("n#"), names, F.lit("#"), number)),
+        F.when(names.isNotNull() & street.isNotNull(), F.concat(F.lit("s#"), names, F.lit("#"), street)),
+    )).alias("key"))
+    return keys.where(F.col("key").isNotNull()).distinct()
+
+
+def fuzzy_matches(patients: DataFrame) -> DataFrame:
+    """One row per non-NULL id: ``match_group`` (smallest id it matches, transitively) and ``group_size``."""
+    ids = patients.where(F.col("id").isNotNull()).select("id").distinct()
+    labels = connected_components(fuzzy_match_keys(patients))
+    grouped = ids.join(labels, "id", "left").select(
+        "id", F.coalesce("label", "id").cast("long").alias("match_group")
+    )
+    sizes = grouped.groupBy("match_group").agg(F.count(F.lit(1)).cast("long").alias("group_size"))
+    return grouped.join(sizes, "match_group").select(F.col("id").cast("long"), "match_group", "group_size")

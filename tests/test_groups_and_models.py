@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from starload import jobs
-from starload.operators.entities import entity_groups
+from starload.operators.entities import entity_groups, fuzzy_match_keys, fuzzy_matches
 
 PATIENT_SCHEMA = "id long, first_name string, last_name string, address string"
 
@@ -84,6 +84,49 @@ def test_entity_groups_match_union_find(spark, data_root, scale):
     assert got == expected
 
 
+def test_fuzzy_matches_link_spelling_variants(spark):
+    # made-up patients for the test
+    rows = [
+        (1, "John", "Smith", "12 Oak Street"),
+        (2, "Jon", "Smyth", "12 Oak St."),        # same person, other spelling
+        (3, "Smith", "John", "Oak street 7"),     # names swapped, same street
+        (4, "John", "Smith", "99 Pine Road"),     # same name, other address
+        (5, "Mary", "Jones", "12 Oak Street"),    # same address, other name
+        (6, None, "Smith", "12 Oak Street"),      # half a name never links
+        (None, "John", "Smith", "12 Oak Street"),
+    ]
+    got = {r.id: (r.match_group, r.group_size)
+           for r in fuzzy_matches(spark.createDataFrame(rows, PATIENT_SCHEMA)).collect()}
+    assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1), 6: (6, 1)}
+
+
+def test_fuzzy_matches_are_components_of_their_keys(spark, data_root):
+    feed = spark.read.parquet(f"{data_root}/sf0.001/patient_feed.parquet")
+    parent: dict[int, int] = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    owner: dict[str, int] = {}
+    for pid in (r.id for r in feed.where("id IS NOT NULL").select("id").distinct().collect()):
+        parent[pid] = pid
+    for r in fuzzy_match_keys(feed).collect():
+        if r.key in owner:
+            ra, rb = find(owner[r.key]), find(r.id)
+            parent[max(ra, rb)] = min(ra, rb)
+        else:
+            owner[r.key] = r.id
+    members: dict[int, list[int]] = {}
+    for pid in parent:
+        members.setdefault(find(pid), []).append(pid)
+    expected = {pid: (min(m), len(m)) for m in members.values() for pid in m}
+    got = {r.id: (r.match_group, r.group_size) for r in fuzzy_matches(feed).collect()}
+    assert got == expected
+
+
 def test_cardio_model_ranks_held_out_patients(spark, data_root):
     scored = jobs.cardio_risk_model(spark, f"{data_root}/sf0.01").cache()
     assert scored.where("patient_id % 5 != 0").count() == 0

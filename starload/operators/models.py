@@ -65,7 +65,10 @@ def cardio_risk_model(fact_current: DataFrame, model_path: str) -> DataFrame:
     pipeline = Pipeline(stages=_feature_stages(RISK_FEATURES) + [
         LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=50, regParam=0.001),
     ])
-    model = pipeline.fit(data.where(~held_out(F.col("patient_id"))))
+    # the imputer, the scaler and the solver each pass over the training rows: keep them
+    train = data.where(~held_out(F.col("patient_id"))).persist()
+    model = pipeline.fit(train)
+    train.unpersist()
     model.write().overwrite().save(model_path)
     scored = PipelineModel.load(model_path).transform(data.where(held_out(F.col("patient_id"))))
     return scored.select(
@@ -95,6 +98,7 @@ def patient_vitals_clusters(tests: DataFrame, current: DataFrame, k: int = 4, se
     pipeline = Pipeline(stages=_feature_stages(features) + [
         KMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed),
     ])
+    data = data.persist()
     clustered = pipeline.fit(data).transform(data)
     return clustered.select(
         "patient_id", F.col("_cluster").cast("int").alias("cluster"), "n_tests",

@@ -75,3 +75,12 @@ def hours_between(later: Column | str, earlier: Column | str) -> Column:
 def minutes_between(later: Column | str, earlier: Column | str) -> Column:
     """(later - earlier) in minutes, as a fraction."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / 60_000_000.0
+
+
+# DuckDB expression of test_day over a column named ``date``, used by the SQL statements
+# that the jobs are tested against.
+TEST_DAY_SQL = """COALESCE(
+    CASE WHEN date BETWEEN 19000101 AND 21001231
+         THEN try_strptime(CAST(date AS VARCHAR), '%Y%m%d')::DATE END,
+    CASE WHEN date BETWEEN 946684800000 AND 4102444799999
+         THEN CAST(DATE '1970-01-01' + CAST(floor(date / 86400000) AS INTEGER) AS DATE) END)"""

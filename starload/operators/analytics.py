@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.functions.dates import month_start, test_day
+from starload.functions.dates import TEST_DAY_SQL, month_start, test_day
 
 
 def _dated(tests: DataFrame) -> DataFrame:
@@ -31,13 +31,16 @@ def daily_test_volume(tests: DataFrame) -> DataFrame:
 
 
 def lab_monthly_stats(tests: DataFrame) -> DataFrame:
-    """Per laboratory and month: tests, mean systolic pressure, shares of cholesterol 3 and cardio 1."""
+    """Per laboratory and month: tests, mean systolic pressure, shares of cholesterol 3 and cardio 1.
+
+    A share with no non-NULL readings in its month is NULL.
+    """
     rows = _dated(tests).where(F.col("lab_id").isNotNull())
     return rows.groupBy("lab_id", month_start("day").alias("month")).agg(
         F.count(F.lit(1)).cast("long").alias("n_tests"),
         F.avg("ap_hi").alias("mean_ap_hi"),
-        (F.count_if(F.col("cholesterol") == 3) / F.count("cholesterol")).alias("share_high_cholesterol"),
-        (F.count_if(F.col("cardio") == 1) / F.count("cardio")).alias("share_cardio"),
+        F.try_divide(F.count_if(F.col("cholesterol") == 3), F.count("cholesterol")).alias("share_high_cholesterol"),
+        F.try_divide(F.count_if(F.col("cardio") == 1), F.count("cardio")).alias("share_cardio"),
     ).select(
         "lab_id", "month", "n_tests", "mean_ap_hi",
         F.col("share_high_cholesterol").cast("double"), F.col("share_cardio").cast("double"),
@@ -292,3 +295,53 @@ FROM test_feed t JOIN s USING (lab_id)
 WHERE t.ap_hi IS NOT NULL AND s.sd > 0 AND abs((t.ap_hi - s.m) / s.sd) > 4
 GROUP BY t.lab_id, t.ap_hi, s.m, s.sd
 """
+
+
+# DuckDB statements of the reports above (default parameters), used to test them.
+_DATED_SQL = f"SELECT *, {TEST_DAY_SQL} AS day FROM test_feed"
+
+DAILY_TEST_VOLUME_SQL = f"""
+SELECT lab_id, day, count(*) AS n_tests, count(DISTINCT patient_id) AS n_patients,
+       count(*) FILTER (WHERE cholesterol = 3) AS n_high_cholesterol
+FROM ({_DATED_SQL}) t WHERE day IS NOT NULL AND lab_id IS NOT NULL GROUP BY lab_id, day
+"""
+
+LAB_MONTHLY_STATS_SQL = f"""
+SELECT lab_id, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS n_tests,
+       avg(ap_hi) AS mean_ap_hi,
+       CAST(count(*) FILTER (WHERE cholesterol = 3) AS DOUBLE) / NULLIF(count(cholesterol), 0)
+         AS share_high_cholesterol,
+       CAST(count(*) FILTER (WHERE cardio = 1) AS DOUBLE) / NULLIF(count(cardio), 0) AS share_cardio
+FROM ({_DATED_SQL}) t WHERE day IS NOT NULL AND lab_id IS NOT NULL GROUP BY ALL
+"""
+
+
+def _top_k_sql(key: str, other: str, other_alias: str, k: int) -> str:
+    return f"""
+SELECT CAST(rank AS INTEGER) AS rank, {key}, n_tests, {other_alias}, share FROM (
+  SELECT row_number() OVER (ORDER BY n_tests DESC, {key}) AS rank, {key}, n_tests, {other_alias},
+         n_tests / CAST((SELECT count(*) FROM test_feed) AS DOUBLE) AS share
+  FROM (SELECT {key}, count(*) AS n_tests, count(DISTINCT {other}) AS {other_alias}
+        FROM test_feed WHERE {key} IS NOT NULL GROUP BY {key})
+) WHERE rank <= {k}
+"""
+
+
+TOP_LABS_BY_VOLUME_SQL = _top_k_sql("lab_id", "patient_id", "n_patients", 10)
+BUSIEST_PATIENTS_SQL = _top_k_sql("patient_id", "lab_id", "n_labs", 20)
+
+CHOLESTEROL_GLUC_CROSSTAB_SQL = """
+SELECT cholesterol,
+       count(*) FILTER (WHERE gluc = 1) AS n_gluc_1, count(*) FILTER (WHERE gluc = 2) AS n_gluc_2,
+       count(*) FILTER (WHERE gluc = 3) AS n_gluc_3,
+       count(*) FILTER (WHERE gluc IS NULL OR gluc NOT IN (1, 2, 3)) AS n_gluc_other
+FROM test_feed GROUP BY cholesterol
+"""
+
+
+def doctor_panel_stats_sql(fact_current_sql: str) -> str:
+    return f"""
+SELECT doc_id, count(DISTINCT patient_id) AS n_patients, count(*) AS n_tests,
+       avg(cholesterol) AS mean_cholesterol, count(*) FILTER (WHERE cholesterol = 3) AS n_high_cholesterol
+FROM ({fact_current_sql}) f GROUP BY doc_id
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.dates import test_day
+from starload.functions.dates import TEST_DAY_SQL, test_day
 from starload.functions.guards import require_not_null
 from starload.operators.dimensions import dim_doctor, dim_laboratory, dim_patient
 from starload.operators.fact import fact_join, number_rows
@@ -91,15 +91,8 @@ def backfill_fact_range(tests: DataFrame, patients: DataFrame, path: str,
 
 
 # DuckDB statement of the backfill's default range over the feed tables, used to test it.
-BACKFILL_2024_SQL = """
-WITH t AS (
-  SELECT *, COALESCE(
-    CASE WHEN date BETWEEN 19000101 AND 21001231
-         THEN try_strptime(CAST(date AS VARCHAR), '%Y%m%d')::DATE END,
-    CASE WHEN date BETWEEN 946684800000 AND 4102444799999
-         THEN CAST(DATE '1970-01-01' + CAST(floor(date / 86400000) AS INTEGER) AS DATE) END) AS day
-  FROM test_feed
-)
+BACKFILL_2024_SQL = f"""
+WITH t AS (SELECT *, {TEST_DAY_SQL} AS day FROM test_feed)
 SELECT t.ap_hi, t.ap_lo, t.cholesterol, t.gluc, t.smoke, t.alco, t.active, t.cardio, t.lab_id,
        t.patient_id, p.doc_id, t.date, t.day
 FROM t JOIN patient_feed p ON t.patient_id = p.id

@@ -345,3 +345,43 @@ SELECT doc_id, count(DISTINCT patient_id) AS n_patients, count(*) AS n_tests,
        avg(cholesterol) AS mean_cholesterol, count(*) FILTER (WHERE cholesterol = 3) AS n_high_cholesterol
 FROM ({fact_current_sql}) f GROUP BY doc_id
 """
+
+
+def risk_factor_cube_sql(fact_current_sql: str) -> str:
+    return f"""
+SELECT sex, smoke, alco, active,
+       CAST(GROUPING(sex) + 2 * GROUPING(smoke) + 4 * GROUPING(alco) + 8 * GROUPING(active) AS INTEGER)
+         AS grouping_mask,
+       count(*) AS n_tests, avg(cardio) AS cardio_rate
+FROM ({fact_current_sql}) f GROUP BY CUBE (sex, smoke, alco, active)
+"""
+
+
+MONTHLY_COHORT_RETENTION_SQL = f"""
+WITH t AS (
+  SELECT patient_id, CAST(date_trunc('month', day) AS DATE) AS m FROM ({_DATED_SQL}) x
+  WHERE patient_id IS NOT NULL AND day IS NOT NULL
+),
+c AS (SELECT patient_id, min(m) AS cohort_month FROM t GROUP BY patient_id),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, t.m) AS INTEGER) AS months_since,
+       count(DISTINCT t.patient_id) AS n_active, s.cohort_size
+FROM t JOIN c USING (patient_id) JOIN s USING (cohort_month)
+GROUP BY c.cohort_month, months_since, s.cohort_size
+"""
+
+PATIENT_DAILY_TIMELINE_SQL = f"""
+WITH d AS (
+  SELECT patient_id, day, count(*) AS n_tests, max(cholesterol) AS max_cholesterol
+  FROM ({_DATED_SQL}) x WHERE patient_id IS NOT NULL AND day IS NOT NULL GROUP BY patient_id, day
+)
+SELECT patient_id, day, n_tests, max_cholesterol,
+       lag(day) OVER w AS prev_day, lag(max_cholesterol) OVER w AS prev_max_cholesterol,
+       CAST(day - lag(day) OVER w AS INTEGER) AS days_since_prev
+FROM d WINDOW w AS (PARTITION BY patient_id ORDER BY day)
+"""
+
+CHOLESTEROL_RISE_ALERTS_SQL = f"""
+SELECT patient_id, day, prev_day, days_since_prev FROM ({PATIENT_DAILY_TIMELINE_SQL}) x
+WHERE prev_max_cholesterol = 1 AND max_cholesterol = 3
+"""

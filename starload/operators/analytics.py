@@ -385,3 +385,23 @@ CHOLESTEROL_RISE_ALERTS_SQL = f"""
 SELECT patient_id, day, prev_day, days_since_prev FROM ({PATIENT_DAILY_TIMELINE_SQL}) x
 WHERE prev_max_cholesterol = 1 AND max_cholesterol = 3
 """
+
+LAB_VOLUME_ANOMALIES_SQL = f"""
+WITH d AS (
+  SELECT lab_id, day, count(*) AS n_tests FROM ({_DATED_SQL}) x
+  WHERE day IS NOT NULL AND lab_id IS NOT NULL GROUP BY lab_id, day
+),
+b AS (
+  SELECT lab_id, day, n_tests, dn,
+         COALESCE(sum(n_tests) OVER r, 0) AS s, COALESCE(sum(n_tests * n_tests) OVER r, 0) AS ss,
+         min(dn) OVER (PARTITION BY lab_id) AS first_dn
+  FROM (SELECT *, CAST(day - DATE '1970-01-01' AS BIGINT) AS dn FROM d) w
+  WINDOW r AS (PARTITION BY lab_id ORDER BY dn RANGE BETWEEN 28 PRECEDING AND 1 PRECEDING)
+),
+m AS (
+  SELECT lab_id, day, n_tests, s / 28.0 AS baseline_mean,
+         sqrt(greatest(ss * 28 - s * s, 0)) / 28.0 AS baseline_sd
+  FROM b WHERE dn - 28 >= first_dn
+)
+SELECT * FROM m WHERE n_tests > baseline_mean + 3 * baseline_sd AND n_tests > baseline_mean
+"""

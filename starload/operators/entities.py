@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.text import normalize_text
+from starload.session import checkpoint_root
 
 
 def match_keys(patients: DataFrame) -> DataFrame:
@@ -37,6 +38,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     ``edges`` holds ``(id, key)``. Ids without edges are not in the output.
     """
+    checkpoint_root(edges.sparkSession)  # checkpoints go to the session's shared folder
     edges = edges.checkpoint()
     labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
     for _ in range(max_rounds):

@@ -1,13 +1,8 @@
 """Patient ids that probably belong to one person, found as connected components.
 
 Ids are linked through shared match keys (a normalised name pair or a normalised
-address). Rather than emitting every pair of ids that share a key, each key is a
-node of a bipartite graph of (id, key) edges, and components are found by
-propagating the smallest id label: every round takes, per key, the smallest label
-of its ids and, per id, the smallest label of its keys. Both steps are grouped
-aggregations (map-side partial minimums, so a key shared by a third of all ids
-costs one partial row per task). The number of rounds grows with the longest chain
-of links, not with the data; lineage is cut with a checkpoint every round.
+address). Rather than emitting every pair of ids that share a key, each key links its
+ids to the smallest one; ``components.py`` then follows the links.
 """
 
 from __future__ import annotations
@@ -16,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.text import normalize_text
-from starload.session import checkpoint_root
+from starload.operators.components import connected_components
 
 
 def match_keys(patients: DataFrame) -> DataFrame:
@@ -33,32 +28,19 @@ def match_keys(patients: DataFrame) -> DataFrame:
     return keys.where(F.col("key").isNotNull()).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(id, label)`` where label is the smallest id reachable through shared keys.
+def linked_ids(edges: DataFrame) -> DataFrame:
+    """``(id, label)`` of ids that share keys, transitively; ``edges`` holds ``(id, key)``.
 
-    ``edges`` holds ``(id, key)``. Ids without edges are not in the output.
+    Each key links its ids to the smallest of them, so a key shared by n ids gives n links.
     """
-    checkpoint_root(edges.sparkSession)  # checkpoints go to the session's shared folder
-    edges = edges.checkpoint()
-    labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
-        proposed = edges.join(key_min, "key").groupBy("id").agg(F.min("key_label").alias("new"))
-        updated = labels.join(proposed, "id", "left").select(
-            "id", F.least("label", F.coalesce("new", "label")).alias("label"),
-            (F.col("new") < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("id", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    smallest = edges.groupBy("key").agg(F.min("id").alias("first_id"))
+    return connected_components(edges.join(smallest, "key"), "id", "first_id")
 
 
 def entity_groups(patients: DataFrame) -> DataFrame:
     """One row per non-NULL id: group_id (smallest id of its group) and group_size."""
     ids = patients.where(F.col("id").isNotNull()).select("id").distinct()
-    labels = connected_components(match_keys(patients))
+    labels = linked_ids(match_keys(patients))
     grouped = ids.join(labels, "id", "left").select(
         "id", F.coalesce("label", "id").cast("long").alias("group_id")
     )
@@ -103,7 +85,7 @@ def fuzzy_match_keys(patients: DataFrame) -> DataFrame:
 def fuzzy_matches(patients: DataFrame) -> DataFrame:
     """One row per non-NULL id: ``match_group`` (smallest id it matches, transitively) and ``group_size``."""
     ids = patients.where(F.col("id").isNotNull()).select("id").distinct()
-    labels = connected_components(fuzzy_match_keys(patients))
+    labels = linked_ids(fuzzy_match_keys(patients))
     grouped = ids.join(labels, "id", "left").select(
         "id", F.coalesce("label", "id").cast("long").alias("match_group")
     )

@@ -133,6 +133,12 @@ def map_texts(df: DataFrame, make: Callable[[pa.RecordBatch, Block], dict], sche
     return df.mapInArrow(run, schema)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for hashes several times faster than ``numpy.unique``."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def row_of(first: np.ndarray) -> np.ndarray:
     """The text that each word, line or shingle belongs to, from the texts' first indexes."""
     return np.repeat(np.arange(len(first) - 1), np.diff(first))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.arrays import (
-    Block, lists, map_texts, mix, prefix_hash, row_of, span_hash, window_starts,
+    Block, distinct, lists, map_texts, mix, prefix_hash, row_of, span_hash, window_starts,
 )
 from starload.operators.components import connected_components
 from starload.session import stored
@@ -53,7 +53,7 @@ def shingle_sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
     rows = np.concatenate([row_of(first)[full], short])
     hashes = np.concatenate([span_hash(running, full, full + width),
                              span_hash(running, first[short], first[short + 1])])
-    keys = np.unique((rows.astype(np.uint64) << HASH_BITS) | (hashes >> (np.uint64(64) - HASH_BITS)))
+    keys = distinct((rows.astype(np.uint64) << HASH_BITS) | (hashes >> (np.uint64(64) - HASH_BITS)))
     first_key = np.searchsorted(keys, np.arange(len(counts) + 1, dtype=np.uint64) << HASH_BITS)
     return keys & ((np.uint64(1) << HASH_BITS) - np.uint64(1)), first_key
 
@@ -142,21 +142,21 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
     alike = filled.select("id", "set_hash", "n_shingles").join(classes, ["set_hash", "n_shingles"]).select("id", "first_id")
     one = filled.groupBy("set_hash", "n_shingles").agg(F.min_by(F.struct("id", "bands", "sketch"), "id").alias("d")).select("d.*")
 
-    # Members of a bucket against its first document.
-    members = one.select("id", "sketch", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min_by(F.struct("id", "sketch"), "id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    buckets = stored(members.join(shared.select("band", "hub"), "band"), "buckets")
-    to_hub = buckets.where("id <> hub.id").withColumn("hub_sketch", F.col("hub.sketch"))
-    pairs = stored(to_hub.where(may_link("sketch", "hub_sketch")).select(
-        F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
+    # Members of a bucket against its first document. Sketches join the pairs only: buckets hold ids.
+    members = one.select("id", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    buckets = stored(members.join(shared, "band"), "buckets")
+    sketches = one.select("id", "sketch")
+    pairs = buckets.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    pairs = pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
+    pairs = stored(pairs.where(may_link("x", "y")).select("a", "b"), "pairs")
     links = stored(confirmed(docs, pairs, width, percent, key, text), "links")
     labels = connected_components(links)
 
     # Members of one bucket that are still in different components.
-    placed = buckets.select("band", "id", "sketch").join(labels, "id", "left").select(
-        "band", "id", "sketch", F.coalesce("label", "id").alias("label"))
+    placed = buckets.select("band", "id").join(labels, "id", "left").select("band", "id", F.coalesce("label", "id").alias("label"))
     split = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    apart = placed.join(split.select("band"), "band", "left_semi")
+    apart = placed.join(split.select("band"), "band", "left_semi").join(sketches, "id").select("band", "id", "sketch", "label")
     x, y = (apart.toDF("band", f"id_{k}", f"sketch_{k}", f"label_{k}") for k in "xy")
     rest = x.join(y, (x.band == y.band) & (F.col("id_x") < F.col("id_y")) & (F.col("label_x") != F.col("label_y"))
                   & may_link("sketch_x", "sketch_y"))

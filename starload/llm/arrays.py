@@ -70,6 +70,11 @@ def span_hash(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(raw + (ends - starts).astype(np.uint64) * np.uint64(0xA24BAED4963EE407))
 
 
+def piece_hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the spans of a byte array."""
+    return span_hash(prefix_hash(_BYTES[data]), starts, ends)
+
+
 class Block:
     """Some whole texts: ``data`` holds their bytes, text i is ``data[offsets[i]:offsets[i + 1]]``."""
 
@@ -139,6 +144,18 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
 
 
+def distinct_index(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct values, where one of each stands, and which of them each value is."""
+    if not len(values):
+        return values, np.zeros(0, np.int64), np.zeros(0, np.int64)
+    order = np.argsort(values)
+    line = values[order]
+    new = np.concatenate([[True], line[1:] != line[:-1]])
+    which = np.empty(len(values), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return line[new], order[new], which
+
+
 def row_of(first: np.ndarray) -> np.ndarray:
     """The text that each word, line or shingle belongs to, from the texts' first indexes."""
     return np.repeat(np.arange(len(first) - 1), np.diff(first))

@@ -23,7 +23,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.arrays import Block, lists, map_texts, prefix_hash, small_batches, span_hash, spread
+from starload.llm.arrays import Block, distinct_index, lists, map_texts, piece_hash, small_batches, spread
 
 # Pieces longer than this are merged one at a time with a heap.
 LONG_PIECE = 32
@@ -168,7 +168,7 @@ class Ranks:
         whole = [(len(t), t, i) for t, i in self.ids.items() if len(t) > 1]
         data = np.frombuffer(b"".join(t for _, t, _ in whole), np.uint8)
         ends = np.cumsum([n for n, _, _ in whole])
-        keys = _piece_hash(data, ends - [n for n, _, _ in whole], ends)
+        keys = piece_hash(data, ends - [n for n, _, _ in whole], ends)
         order = np.argsort(keys)
         self.whole = keys[order], np.array([i for _, _, i in whole])[order]
         self.forget()
@@ -271,7 +271,7 @@ class Ranks:
         first[np.searchsorted(leads, begins)] = True
         starts = leads[piece_starts(codes, first)]
         ends = np.append(starts[1:], len(data))[: len(starts)]
-        keys, some, which = np.unique(_piece_hash(data, starts, ends), return_index=True, return_inverse=True)
+        keys, some, which = distinct_index(piece_hash(data, starts, ends))
         if len(self.keys) > KEPT_PIECES:
             self.forget()
         new = keys if not len(self.keys) else keys[self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] != keys]
@@ -293,11 +293,6 @@ class Ranks:
         return out.tobytes()
 
 
-def _piece_hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    from starload.llm.arrays import _BYTES
-    return span_hash(prefix_hash(_BYTES[data]), np.asarray(starts), np.asarray(ends))
-
-
 @lru_cache(4)
 def _ranks(name: str) -> Ranks:
     return Ranks(SparkFiles.get(name))

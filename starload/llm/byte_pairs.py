@@ -320,8 +320,12 @@ def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", key: str =
     return map_texts(docs.select(key, text), make, f"{key} {kind}, token_ids array<int>, token_starts array<int>", text)
 
 
-def decode_tokens(encoded: DataFrame, rank_file: str, key: str = "doc_id") -> DataFrame:
-    """``(key, decoded)``: the bytes of ``token_ids``, each placed at its ``token_starts``."""
+def decode_tokens(encoded: DataFrame, rank_file: str, keep_tokens: bool = False) -> DataFrame:
+    """Add ``decoded``: the bytes of ``token_ids``, each placed at its ``token_starts``.
+
+    The other columns stay, and so do the ids with ``keep_tokens``.
+    """
+    spent = ("token_starts",) if keep_tokens else ("token_ids", "token_starts")
     name = _share(encoded, rank_file)
     small_batches(encoded.sparkSession)
 
@@ -335,18 +339,22 @@ def decode_tokens(encoded: DataFrame, rank_file: str, key: str = "doc_id") -> Da
             for i in range(len(batch)):
                 out.append(ranks.decode(tokens[bounds[i] : bounds[i + 1]], place[shift[i] : shift[i + 1]]))
             yield pa.RecordBatch.from_pydict({
-                **{c: batch.column(c) for c in batch.schema.names if c not in ("token_ids", "token_starts")},
+                **{c: batch.column(c) for c in batch.schema.names if c not in spent},
                 "decoded": pa.array(out, pa.binary())})
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema if f.name not in ("token_ids", "token_starts"))
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema if f.name not in spent)
     return encoded.mapInArrow(run, f"{kept}, decoded binary")
 
 
-def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Encode and decode every text: token count, and digests of the ids and of the decoded bytes."""
+def round_trip(docs: DataFrame, rank_file: str, keep_tokens: bool = False) -> DataFrame:
+    """Encode and decode every text: token count, and digests of the ids and of the decoded bytes.
+
+    ``keep_tokens`` adds the token ids themselves.
+    """
     encoded = encode_texts(docs, rank_file).withColumns({
         "n_tokens": F.size("token_ids").cast("long"),
         "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
     })
-    return decode_tokens(encoded, rank_file).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    tokens = ["token_ids"] if keep_tokens else []
+    return decode_tokens(encoded, rank_file, keep_tokens).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), *tokens)

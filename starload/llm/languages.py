@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.arrays import Block, distinct_index, lists, map_texts, mix, piece_hash, row_of, spread
+from starload.session import stored
 
 SAMPLE_DOCS = 400
 SAMPLE_RUNS = 60
@@ -25,6 +26,10 @@ LONGEST_RUN = 16
 # Distinct runs whose probabilities a task keeps; beyond it the store starts anew.
 KEPT_RUNS = 1_000_000
 UNKNOWN = "und"
+# Documents whose best language scores less are no text in any language known.
+LEAST_SCORE = 0.3
+# Ids that may be sent to every task; beyond it, documents meet them by a shuffle.
+BROADCAST_IDS = 2_000_000
 
 LETTERS = np.zeros(256, bool)
 LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -228,6 +233,15 @@ def identify(docs: DataFrame, network: ByteNetwork | None, key: str = "doc_id",
     return map_texts(rows, make, f"{key} {kind}, lang_pred string, score double")
 
 
+def recognised(docs: DataFrame, network: ByteNetwork | None, key: str = "doc_id", text: str = "text",
+               least_score: float = LEAST_SCORE) -> DataFrame:
+    """The documents with all their columns, but for those without a language or with a score below the least."""
+    found = identify(docs, network, key, text)
+    rejected = stored(found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score)).select(F.col(key).alias("_rejected")), "rejected")
+    few = rejected.count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(rejected) if few else rejected, F.col(key) == F.col("_rejected"), "left_anti")
+
+
 def held_out(key: str = "doc_id") -> F.Column:
     """A quarter of the documents, by a checksum of their id, that no network learns from."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2

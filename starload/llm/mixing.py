@@ -20,6 +20,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 # Cells that each size class of a source is dealt into.
 CELLS = 64
+# Ids that may be sent to every task; beyond it, documents meet their copies by a shuffle.
+BROADCAST_ROWS = 2_000_000
 
 
 def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0, weights: tuple = WEIGHTS) -> DataFrame:
@@ -72,5 +74,7 @@ def mix(docs: DataFrame, source: str = "source", key: str = "doc_id", text: str
 def mixed_documents(docs: DataFrame, source: str = "source", key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with their own columns."""
     taken = mix(docs, source, key, text, **settings).where("copies > 0").select(F.col(key).alias("_taken_id"), F.col("copies").alias("_copies"))
-    rows = docs.join(taken, F.col(key) == F.col("_taken_id"))
+    taken = stored(taken, "mix")
+    few = taken.count() <= BROADCAST_ROWS
+    rows = docs.join(F.broadcast(taken) if few else taken, F.col(key) == F.col("_taken_id"))
     return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*(docs[c] for c in docs.columns))

@@ -169,3 +169,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
     return found.join(labels, "id", "left").select(
         found["id"].cast(docs.schema[key].dataType).alias(key), "n_shingles",
         label.alias("component_id"), (label == found["id"]).alias("kept"))
+
+
+def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents with all their columns, one of each group of near copies."""
+    dropped = stored(near_copies(docs, width, percent, key, text).where("not kept").select(F.col(key).alias("_dropped")), "dropped")
+    few = dropped.count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(dropped) if few else dropped, F.col(key) == F.col("_dropped"), "left_anti")

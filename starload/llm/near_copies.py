@@ -14,7 +14,7 @@ candidates, and each candidate pair is checked on its full sets.
 No bucket is expanded into all its pairs. Equal sets are first reduced to one document. Then each
 member of a bucket is compared with the bucket's first document, and the links found join
 most of them. Only members that are still in different components meet again, and only where
-their signatures agree well enough for a link to be possible.
+their signatures and their shared shingles leave a link possible.
 """
 
 from __future__ import annotations
@@ -118,15 +118,21 @@ def _sets(docs: DataFrame, ids: DataFrame, width: int, key: str, text: str) -> D
     return map_texts(wanted, make, "id long, shingles array<long>", text)
 
 
-def confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int, key: str, text: str) -> DataFrame:
+def confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(_sets(docs, stored(ids, "candidates"), width, key, text), "shingle-sets")
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     common = F.size(F.array_intersect("x", "y"))
     return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
+def common_shingles(sets: DataFrame) -> DataFrame:
+    """``(id, n, common)``: the size of each set, and how many of its shingles another of the sets has."""
+    single = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1").groupBy("id").agg(F.count("*").alias("own"))
+    return sets.select("id", F.size("shingles").alias("n")).join(single, "id", "left").select(
+        "id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
+
+
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``(key, n_shingles, component_id, kept)``.
 
@@ -150,19 +156,25 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
     pairs = buckets.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     pairs = pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
     pairs = stored(pairs.where(may_link("x", "y")).select("a", "b"), "pairs")
-    links = stored(confirmed(docs, pairs, width, percent, key, text), "links")
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidates")
+    links = stored(confirmed(stored(_sets(docs, ids, width, key, text), "sets"), pairs, percent), "links")
     labels = connected_components(links)
 
     # Members of one bucket that are still in different components.
     placed = buckets.select("band", "id").join(labels, "id", "left").select("band", "id", F.coalesce("label", "id").alias("label"))
     split = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    apart = placed.join(split.select("band"), "band", "left_semi").join(sketches, "id").select("band", "id", "sketch", "label")
-    x, y = (apart.toDF("band", f"id_{k}", f"sketch_{k}", f"label_{k}") for k in "xy")
+    apart = placed.join(split.select("band"), "band", "left_semi")
+    # A shingle that no other of these documents has can't be shared. That bounds each pair's similarity, and
+    # keeps texts with many changes of their own from meeting a large group one by one.
+    sets = stored(_sets(docs, stored(apart.select("id").distinct(), "candidates"), width, key, text), "sets")
+    apart = stored(apart.join(sketches, "id").join(common_shingles(sets), "id"), "apart")
+    x, y = (apart.select("band", *(F.col(c).alias(f"{c}_{k}") for c in ("id", "sketch", "label", "n", "common"))) for k in "xy")
+    shared = F.least("common_x", "common_y")
     rest = x.join(y, (x.band == y.band) & (F.col("id_x") < F.col("id_y")) & (F.col("label_x") != F.col("label_y"))
-                  & may_link("sketch_x", "sketch_y"))
+                  & (100 * shared >= percent * (F.col("n_x") + F.col("n_y") - shared)) & may_link("sketch_x", "sketch_y"))
     rest = stored(rest.select(F.col("id_x").alias("a"), F.col("id_y").alias("b")).distinct()
                   .join(pairs, ["a", "b"], "left_anti"), "pairs")
-    links = links.union(confirmed(docs, rest, width, percent, key, text))
+    links = links.union(confirmed(sets, rest, percent))
     labels = connected_components(links.union(alike.toDF("a", "b")))
 
     label = F.coalesce("label", found["id"])

@@ -6,10 +6,10 @@ with a smaller id, or an earlier one of its own document.
 
 All pairs are found without comparing all lines. Words are ordered from rare to frequent. Two similar
 lines must then share a word among the first fifth of each, so only these prefixes are joined. A pair
-is dropped at once if its sizes differ too much, or if the places of the shared word leave too few words
-after it. What is left is checked on the full sets. Lines with equal sets count as one in the join, and
-each prefix word compares its lines with the earliest one first; only lines without a match
-there meet the others.
+is dropped at once if its sizes differ too much, if the places of the shared word leave too few words
+after it, or if the parities of the words' hash bits differ in more places than the sets may. What is left is
+checked on the full sets. Repeats of a whole line are found beforehand. Each prefix word compares its
+lines with the earliest one first; only lines without a match there meet the others.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.llm.arrays import Block, lists, map_texts, mix, row_of, span_hash, spread
+from starload.llm.arrays import Block, lists, map_texts, prefix_hash, row_of, span_hash, spread
 from starload.session import stored
 
 # Lines match if they share at least SIMILAR / 5 of their words.
@@ -50,47 +50,73 @@ def _lines(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return begins, ends, np.searchsorted(owner, np.arange(len(block.offsets)))
 
 
-def word_counts(texts: DataFrame) -> np.ndarray:
-    """How often words of each bin occur, over all texts."""
-    def make(rows: pa.RecordBatch, block: Block) -> dict:
-        starts, ends, _ = block.words()
-        n = np.bincount((span_hash(block.byte_hash(), starts, ends) % np.uint64(BINS)).astype(np.int64), minlength=BINS)
-        some = np.flatnonzero(n)
-        return {"bin": some.astype(np.int32), "n": n[some]}
+def _word_bins(words: np.ndarray) -> np.ndarray:
+    return (words % np.uint64(BINS)).astype(np.int64)
+
 
+def whole_lines(texts: DataFrame) -> DataFrame:
+    """``(id, line, line_hash)`` for each line with words; a block's first row has its word counts, ``bins`` and ``counts``."""
+    def make(rows: pa.RecordBatch, block: Block) -> dict:
+        line_starts, _, first_line, words, line = _word_lines(block)
+        first = np.searchsorted(line, np.arange(len(line_starts) + 1))
+        some = np.flatnonzero(np.diff(first))
+        owner = row_of(first_line)[some]
+        n = np.bincount(_word_bins(words), minlength=BINS)
+        bins = np.flatnonzero(n)
+        once = np.full(len(some) + 1, len(bins))
+        once[0] = 0
+        return {"id": rows.column("id").take(pa.array(owner)), "line": (some - first_line[owner]).astype(np.int32),
+                "line_hash": span_hash(prefix_hash(words), first[some], first[some + 1]).view(np.int64),
+                "bins": lists(bins[: once[-1]], once, pa.int32()), "counts": lists(n[bins][: once[-1]], once, pa.int64())}
+
+    return map_texts(texts, make, "id long, line int, line_hash long, bins array<int>, counts array<long>")
+
+
+def word_rarity(lines: DataFrame) -> np.ndarray:
+    """For each bin of words a step from 0, rare, to 255, from the counts over all texts."""
+    pairs = lines.where(F.size("bins") > 0).select(F.explode(F.arrays_zip("bins", "counts")).alias("d"))
     counts = np.zeros(BINS, np.int64)
-    for row in map_texts(texts.select("text"), make, "bin int, n long").groupBy("bin").agg(F.sum("n").alias("n")).toLocalIterator():
-        counts[row["bin"]] = row["n"]
-    return counts
+    for row in pairs.groupBy("d.bins").agg(F.sum("d.counts").alias("n")).toLocalIterator():
+        counts[row["bins"]] = row["n"]
+    return np.minimum(np.log2(counts + 1) * 6, 255).astype(np.uint64)
 
 
-def _sets(block: Block, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _sets(block: Block, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each line's distinct words from rare to frequent, flat, with the lines' offsets; each text's first line."""
-    starts, _, first_line, words, line = _word_lines(block)
-    bits = np.uint64(64 - max(1, int(len(starts)).bit_length()))
-    rank = (rarity[(words % np.uint64(BINS)).astype(np.int64)] << np.uint64(56)) | (words >> np.uint64(8))
+    line_starts, _, first_line, words, line = _word_lines(block)
+    bits = np.uint64(64 - max(1, int(len(line_starts)).bit_length()))
+    rank = (rarity[_word_bins(words)] << np.uint64(56)) | (words >> np.uint64(8))
     order = np.argsort((line.astype(np.uint64) << bits) | (rank >> (np.uint64(64) - bits)))
     words, line = words[order], line[order]
     new = np.concatenate([[True], (words[1:] != words[:-1]) | (line[1:] != line[:-1])])[: len(words)]
     words, line = words[new], line[new]
-    return words, np.searchsorted(line, np.arange(len(starts) + 1)), first_line, starts
+    return words, np.searchsorted(line, np.arange(len(line_starts) + 1)), first_line
 
 
-def line_prefixes(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """``(id, line, n, set_hash, prefix)`` for each line with words; prefixes of up to three words stay empty."""
+def prefix_words(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """``(word, id, line, n, place, parity)`` for the prefix of each line that isn't in the text's ``lines``.
+
+    ``word`` is a short hash; words that share one only give more pairs to check.
+    """
     def make(rows: pa.RecordBatch, block: Block) -> dict:
-        words, first, first_line, _ = _sets(block, rarity)
+        words, first, first_line = _sets(block, rarity)
         n = np.diff(first)
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(words))])
-        size = np.where(n > 3, n - -(-n * SIMILAR // 5) + 1, 0)  # up to three words, only equal sets match
-        owner = row_of(first_line)
-        some = np.flatnonzero(n)
-        prefix = words[spread(first[:-1][some], size[some])].view(np.int64)
-        return {"id": rows.column("id").take(pa.array(owner[some])), "line": (some - first_line[owner[some]]).astype(np.int32),
-                "n": n[some].astype(np.int32), "set_hash": (sums[first[1:]] - sums[first[:-1]])[some].view(np.int64),
-                "prefix": lists(prefix, np.concatenate([[0], np.cumsum(size[some])]), pa.int64())}
-
-    return map_texts(texts, make, "id long, line int, n int, set_hash long, prefix array<long>")
+        known = rows.column("lines")
+        n_left = n.copy()
+        n_left[first_line[np.repeat(np.arange(len(rows)), known.value_lengths().fill_null(0).to_numpy())] + known.flatten().to_numpy()] = 0
+        some = np.flatnonzero(n_left)
+        size = n[some] - -(-n[some] * SIMILAR // 5) + 1
+        owner = row_of(first_line)[some]
+        bit = np.uint64(1) << (words >> np.uint64(58))
+        every = np.flatnonzero(n)
+        parity = (np.bitwise_xor.reduceat(bit, first[every]) if len(every) else bit)[np.searchsorted(every, some)]
+        each = np.repeat(np.arange(len(some)), size)
+        at = spread(first[some], size)
+        return {"word": (words[at] >> np.uint64(16)).astype(np.uint32).view(np.int32), "id": rows.column("id").take(pa.array(owner[each])),
+                "line": (some - first_line[owner])[each].astype(np.int32), "n": n[some][each].astype(np.int32),
+                "place": (at - first[some][each]).astype(np.int32), "parity": parity.view(np.int64)[each]}
+
+    return map_texts(texts, make, "word int, id long, line int, n int, place int, parity long")
 
 
 def _with_lines(texts: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
@@ -103,7 +129,7 @@ def _with_lines(texts: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
 def _confirmed(texts: DataFrame, pairs: DataFrame, rarity: np.ndarray) -> DataFrame:
     """The later lines ``(id, line)`` of the pairs whose full sets match."""
     def make(rows: pa.RecordBatch, block: Block) -> dict:
-        words, first, first_line, _ = _sets(block, rarity)
+        words, first, first_line = _sets(block, rarity)
         wanted = rows.column("lines")
         line = wanted.flatten().to_numpy()
         owner = np.repeat(np.arange(len(rows)), wanted.value_lengths().to_numpy())
@@ -119,42 +145,38 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, rarity: np.ndarray) -> DataFr
     return both.where(5 * common >= SIMILAR * (F.size("x") + F.size("y") - common)).select("id", "line").distinct()
 
 
-def _may_match(n: Column, place: Column, n_0: Column, place_0: Column) -> Column:
-    """Length filter, and positional filter for the first word that two lines share."""
-    rest = F.least(n - place, n_0 - place_0)
-    return (5 * n >= SIMILAR * n_0) & (5 * n_0 >= SIMILAR * n) & ((5 + SIMILAR) * rest >= SIMILAR * (n + n_0))
+def _may_match(a: str, b: str) -> Column:
+    """Length filter, positional filter for the first word that two lines share, and parity filter."""
+    n, m = F.col(f"{a}n"), F.col(f"{b}n")
+    rest = F.least(n - F.col(f"{a}place"), m - F.col(f"{b}place"))
+    differing = F.bit_count(F.col(f"{a}parity").bitwiseXOR(F.col(f"{b}parity")))
+    return ((5 * n >= SIMILAR * m) & (5 * m >= SIMILAR * n) & ((5 + SIMILAR) * rest >= SIMILAR * (n + m))
+            & ((5 + SIMILAR) * differing <= (5 - SIMILAR) * (n + m)))
 
 
 def later_matches(texts: DataFrame) -> DataFrame:
     """``(id, line)`` of every line that an earlier line matches; ``texts`` has ``id`` and ``text``."""
-    counts = word_counts(texts)
-    rarity = np.minimum(np.log2(counts + 1) * 6, 255).astype(np.uint64)
-    lines = stored(line_prefixes(texts, rarity), "line-prefixes")
-
-    classes = lines.groupBy("set_hash", "n").agg(F.min(F.struct("id", "line")).alias("first"))
-    marked = lines.join(classes, ["set_hash", "n"]).withColumn("is_first", F.struct("id", "line") == F.col("first"))
-    equal = stored(marked.where(~F.col("is_first")).select("id", "line"), "equal-lines")
-
-    posts = marked.where("is_first").select("id", "line", "n", F.posexplode("prefix").alias("place", "word"))
-    group = Window.partitionBy("word").orderBy("id", "line")
-    shared = posts.withColumns({
-        "hub": F.first(F.struct("id", "line", "n", "place")).over(group), "turn": F.row_number().over(group),
-        "more": F.lead("id").over(group).isNotNull()})
-    shared = stored(shared.where("turn > 1 or more").drop("more"), "shared-words")
-
-    to_hub = shared.where((F.col("turn") > 1) & _may_match(F.col("n"), F.col("place"), F.col("hub.n"), F.col("hub.place")))
+    lines = stored(whole_lines(texts), "lines")
+    rarity = word_rarity(lines)
+    classes = lines.groupBy("line_hash").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    equal = stored(lines.select("id", "line", "line_hash").join(classes, "line_hash")
+                   .where(F.struct("id", "line") != F.col("first")).select("id", "line"), "equal-lines")
+
+    posts = stored(prefix_words(_with_lines(texts, equal, "left"), rarity), "prefix-words")
+    group = Window.partitionBy("word").orderBy("id", "line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hubs = posts.withColumn("hub", F.first(F.struct("id", "line", "n", "place", "parity")).over(group))
+    to_hub = hubs.where((F.struct("id", "line") != F.struct("hub.id", "hub.line")) & _may_match("", "hub."))
     pairs = stored(to_hub.select("id", "line", F.col("hub.id").alias("id_0"), F.col("hub.line").alias("line_0")).distinct(), "line-pairs")
     near = stored(_confirmed(texts, pairs, rarity), "near-lines")
 
-    # Lines without a match so far, against the others before them.
-    left = shared.where("turn > 2").join(near, ["id", "line"], "left_anti").select("word", "id", "line", "n", "place", "turn")
-    others = shared.where("turn > 1").select("word", *(F.col(c).alias(f"{c}_0") for c in ("id", "line", "n", "place", "turn")))
-    rest = left.join(others, (left.word == others.word) & (F.col("turn_0") < F.col("turn"))
-                     & _may_match(F.col("n"), F.col("place"), F.col("n_0"), F.col("place_0")))
-    rest = stored(rest.select("id", "line", "id_0", "line_0").distinct().join(pairs, ["id", "line", "id_0", "line_0"], "left_anti"), "line-pairs")
-    first = near.union(_confirmed(texts, rest, rarity)).distinct()
-    # What holds for the first of equal lines holds for all; the others are later matches anyway.
-    return equal.union(first)
+    # Lines without a match so far, against all before them.
+    few = near.count() <= BROADCAST_LINES
+    left = posts.join(F.broadcast(near) if few else near, ["id", "line"], "left_anti")
+    x, y = left.alias("x"), posts.alias("y")
+    rest = x.join(y, (F.col("x.word") == F.col("y.word")) & (F.struct("y.id", "y.line") < F.struct("x.id", "x.line")) & _may_match("x.", "y."))
+    rest = stored(rest.select("x.id", "x.line", F.col("y.id").alias("id_0"), F.col("y.line").alias("line_0")).distinct()
+                  .join(pairs, ["id", "line", "id_0", "line_0"], "left_anti"), "line-pairs")
+    return equal.union(near).union(_confirmed(texts, rest, rarity)).distinct()
 
 
 def without_later_matches(docs: DataFrame, key: str = "doc_id", text: str = "text", carry: list[str] | None = None) -> DataFrame:

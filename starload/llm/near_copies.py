@@ -14,14 +14,14 @@ candidates, and each candidate pair is checked on its full sets.
 No bucket is expanded into all its pairs. Equal sets are first reduced to one document. Then each
 member of a bucket is compared with the bucket's first document, and the links found join
 most of them. Only members that are still in different components meet again, and only where
-their signatures and their shared shingles leave a link possible.
+they share rare shingles, as similar sets must.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.arrays import (
@@ -125,12 +125,24 @@ def confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
-def common_shingles(sets: DataFrame) -> DataFrame:
-    """``(id, n, common)``: the size of each set, and how many of its shingles another of the sets has."""
-    single = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
-        F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1").groupBy("id").agg(F.count("*").alias("own"))
-    return sets.select("id", F.size("shingles").alias("n")).join(single, "id", "left").select(
-        "id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
+def pairs_apart(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of sets with different labels that may be similar enough, by their rarest shingles.
+
+    Similar sets share a shingle early on if all are ordered from rare to frequent. A pair is left out if too few
+    shingles follow it. So a text with many changes of its own doesn't meet a large group one by one.
+    """
+    each = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = each.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    own = Window.partitionBy("id")
+    # Shingles that no other set has come first; they are only counted.
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("texts", "shingle")) - 1
+    early = each.join(counts, "shingle").withColumn("place", place).where(100 * F.col("place") <= (100 - percent) * F.col("n"))
+    early = stored(early.join(labels, "id", "left").select("shingle", "id", "n", "place", F.coalesce("label", "id").alias("label")), "early-shingles")
+    x, y = (early.select("shingle", *(F.col(c).alias(f"{c}_{k}") for c in ("id", "n", "place", "label"))) for k in "xy")
+    follow = F.least(F.col("n_x") - F.col("place_x"), F.col("n_y") - F.col("place_y"))
+    joined = x.join(y, (x.shingle == y.shingle) & (F.col("id_x") < F.col("id_y")) & (F.col("label_x") != F.col("label_y"))
+                    & ((100 + percent) * follow >= percent * (F.col("n_x") + F.col("n_y"))))
+    return joined.select(F.col("id_x").alias("a"), F.col("id_y").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -164,16 +176,8 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
     placed = buckets.select("band", "id").join(labels, "id", "left").select("band", "id", F.coalesce("label", "id").alias("label"))
     split = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     apart = placed.join(split.select("band"), "band", "left_semi")
-    # A shingle that no other of these documents has can't be shared. That bounds each pair's similarity, and
-    # keeps texts with many changes of their own from meeting a large group one by one.
     sets = stored(_sets(docs, stored(apart.select("id").distinct(), "candidates"), width, key, text), "sets")
-    apart = stored(apart.join(sketches, "id").join(common_shingles(sets), "id"), "apart")
-    x, y = (apart.select("band", *(F.col(c).alias(f"{c}_{k}") for c in ("id", "sketch", "label", "n", "common"))) for k in "xy")
-    shared = F.least("common_x", "common_y")
-    rest = x.join(y, (x.band == y.band) & (F.col("id_x") < F.col("id_y")) & (F.col("label_x") != F.col("label_y"))
-                  & (100 * shared >= percent * (F.col("n_x") + F.col("n_y") - shared)) & may_link("sketch_x", "sketch_y"))
-    rest = stored(rest.select(F.col("id_x").alias("a"), F.col("id_y").alias("b")).distinct()
-                  .join(pairs, ["a", "b"], "left_anti"), "pairs")
+    rest = stored(pairs_apart(sets, labels, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
     links = links.union(confirmed(sets, rest, percent))
     labels = connected_components(links.union(alike.toDF("a", "b")))
 

@@ -92,13 +92,12 @@ def host_verdicts(judged: DataFrame, max_rate: float = MAX_FAILURE_RATE) -> Data
     n, rate = F.col("n_docs"), F.col("n_failed") / F.col("n_docs")
     total = hosts.agg(
         F.count("*").alias("k"), F.sum(n).alias("n"), F.sum("n_failed").alias("x"),
-        F.sum(n * n).alias("nn"), F.sum(n * rate * rate).alias("s")).first()
+        F.sum(n * rate * rate).alias("s")).first()
     docs = total["n"] or 0
     mean = total["x"] / docs if docs else 0.0
     chance = mean * (1 - mean)
-    # Weighted method of moments for the spread between hosts.
-    freedom = docs - total["nn"] / docs if docs else 0.0
-    between = ((total["s"] - docs * mean * mean) - (total["k"] - 1) * chance) / freedom if freedom > 0 else 0.0
+    # What is left of the rates' variance, weighted by documents, once chance is taken off.
+    between = (total["s"] - docs * mean * mean - (total["k"] - 1) * chance) / docs if docs else 0.0
     weight = min(max(chance / between - 1, 0.0), 1e9) if between > 0 else 1e9
     shrunk = (F.col("n_failed") + mean * weight) / (n + weight)
     return hosts.select("host", "n_docs", "n_failed", shrunk.alias("failure_rate"), (shrunk <= max_rate).alias("host_kept"))

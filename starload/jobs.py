@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from starload.operators import (
     analytics, deliveries, dimensions, entities, fact, models, monitoring, patients, quality,
 )
+from starload.operators.joins import hot_keys
 from starload.plans import refresh
 from starload.plans.warehouse import Warehouse
 from starload.sources import landing
 from starload.sources.feeds import read_table, with_arrival
-from starload.session import apply_recommended_conf, scratch_path
+from starload.session import apply_recommended_conf, scratch_path, stored
 
 DEFAULT_NULL_CHECKS = [
     ("patient", "patient_id"), ("patient", "weight"), ("patient", "address"),
@@ -51,33 +52,40 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_warehouse(_warehouse(spark, "warehouse"), tests, pats)
 
 
-def load_fact_bloodtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the fact of both feeds to an empty fact table; returns the rows added."""
-    tests, pats = _feeds(spark, folder)
-    wh = _warehouse(spark, "fact")
+def _fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
+    wh = _warehouse(spark, name)
     wh.reset()
-    return refresh.load_fact_bloodtest(wh, tests, pats)
+    return wh
+
 
+def load_fact_bloodtest(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Append the fact of both feeds to ``warehouse``, by default a new one; returns the rows added."""
+    tests, pats = _feeds(spark, folder)
+    return refresh.load_fact_bloodtest(warehouse or _fresh_warehouse(spark, "fact"), tests, pats)
 
-def load_dim_patient(spark: SparkSession, folder: str) -> DataFrame:
+
+def load_dim_patient(spark: SparkSession, folder: str, mode: str = "append",
+                     warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the patient dimension by ``append`` or ``replace``; returns the rows of this load."""
     _, pats = _feeds(spark, folder)
-    wh = _warehouse(spark, "dims")
-    wh.reset()
-    return refresh.load_dimension(wh, "patient", dimensions.dim_patient(pats))
+    wh = warehouse or _fresh_warehouse(spark, "dims")
+    return refresh.load_dimension(wh, "patient", dimensions.dim_patient(pats), mode)
 
 
-def load_dim_doctor(spark: SparkSession, folder: str) -> DataFrame:
+def load_dim_doctor(spark: SparkSession, folder: str, mode: str = "append",
+                    warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the doctor dimension by ``append`` or ``replace``; returns the rows of this load."""
     _, pats = _feeds(spark, folder)
-    wh = _warehouse(spark, "dims")
-    wh.reset()
-    return refresh.load_dimension(wh, "doctor", dimensions.dim_doctor(pats))
+    wh = warehouse or _fresh_warehouse(spark, "dims")
+    return refresh.load_dimension(wh, "doctor", dimensions.dim_doctor(pats), mode)
 
 
-def load_dim_laboratory(spark: SparkSession, folder: str) -> DataFrame:
+def load_dim_laboratory(spark: SparkSession, folder: str, mode: str = "append",
+                        warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the laboratory dimension by ``append`` or ``replace``; returns the rows of this load."""
     tests, _ = _feeds(spark, folder)
-    wh = _warehouse(spark, "dims")
-    wh.reset()
-    return refresh.load_dimension(wh, "laboratory", dimensions.dim_laboratory(tests))
+    wh = warehouse or _fresh_warehouse(spark, "dims")
+    return refresh.load_dimension(wh, "laboratory", dimensions.dim_laboratory(tests), mode)
 
 
 def write_bucketed_staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,9 +96,11 @@ def write_bucketed_staging(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.write_bucketed_staging(spark, tests, pats, database, path, buckets)
 
 
-def backfill_fact_range(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_fact_range(spark: SparkSession, folder: str, from_day: str = "2024-01-01",
+                        to_day: str = "2024-12-31", table: str | None = None) -> DataFrame:
+    """Rebuild the test days ``from_day .. to_day`` of the fact table at ``table``, by default a new one."""
     tests, pats = _feeds(spark, folder)
-    return refresh.backfill_fact_range(tests, pats, scratch_path(spark, "fact-by-day"))
+    return refresh.backfill_fact_range(tests, pats, table or scratch_path(spark, "fact-by-day"), from_day, to_day)
 
 
 # ---- screening -----------------------------------------------------------------------
@@ -122,8 +132,9 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
     from starload.operators.star import star_join as build
 
     tests, pats = _feeds(spark, folder)
-    return build(fact.fact_join(tests, pats), dimensions.dim_patient(pats),
-                 dimensions.dim_doctor(pats), dimensions.dim_laboratory(tests))
+    hot = hot_keys(tests, "patient_id")
+    return build(fact.fact_join(tests, pats, hot=hot), dimensions.dim_patient(pats),
+                 dimensions.dim_doctor(pats), dimensions.dim_laboratory(tests), hot)
 
 
 def orphan_tests(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,32 +166,34 @@ def _star_views(tests: DataFrame, pats: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def check_no_nulls_report(spark: SparkSession, folder: str, pairs=None) -> DataFrame:
-    """The null gate's report, without raising."""
+def null_report(spark: SparkSession, folder: str, pairs=None) -> DataFrame:
+    """NULL counts of the ``pairs`` of table and column, written as a report."""
     tests, pats = _feeds(spark, folder)
-    return quality.check_no_nulls(_star_views(tests, pats), pairs or DEFAULT_NULL_CHECKS)
+    return stored(quality.check_no_nulls(_star_views(tests, pats), pairs or DEFAULT_NULL_CHECKS), "null-report")
 
 
-def check_no_nulls(spark: SparkSession, folder: str, pairs=None, raise_on_fail: bool = False) -> DataFrame:
-    """Null gate: write the report, then raise naming the first failing column if asked."""
-    report = check_no_nulls_report(spark, folder, pairs)
-    stored = _persist_report(spark, report, "null-gate")
-    if raise_on_fail:
-        quality.raise_on_failure(stored, "null check")
-    return stored
+def check_no_nulls(spark: SparkSession, folder: str, pairs=None) -> DataFrame:
+    """Null gate: write the report, then raise naming the first of ``pairs`` that has NULLs."""
+    pairs = pairs or DEFAULT_NULL_CHECKS
+    report = null_report(spark, folder, pairs)
+    quality.raise_on_failure(report, pairs)
+    return report
 
 
-def check_expectations(spark: SparkSession, folder: str, raise_on_fail: bool = False) -> DataFrame:
+def rule_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome of each rule of ``quality_rules`` on the star schema, written as a report."""
     tests, pats = _feeds(spark, folder)
     views = _star_views(tests, pats)
     rules = read_table(spark, folder, "quality_rules")
-    needs_ids = rules.where(F.col("table_name") == "bloodtest").where(
-        F.col("column_name") == "bloodtest_id").limit(1).count() > 0
-    if needs_ids:
+    if not rules.where("table_name = 'bloodtest' and column_name = 'bloodtest_id'").isEmpty():
         views["bloodtest"] = fact.number_rows(spark, views["bloodtest"], scratch_path(spark, "fact"))
-    report = _persist_report(spark, quality.run_expectations(spark, rules, views), "expectations")
-    if raise_on_fail:
-        quality.raise_on_failed_rules(report)
+    return stored(quality.run_expectations(spark, rules, views), "rule-report")
+
+
+def check_expectations(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality gate: write the report of all rules, then raise if a rule of severity ``fail`` fails."""
+    report = rule_report(spark, folder)
+    quality.raise_on_failed_rules(report)
     return report
 
 
@@ -224,12 +237,6 @@ def implausible_patient_values(spark: SparkSession, folder: str) -> DataFrame:
     return quality.implausible_patient_values(pats)
 
 
-def _persist_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(spark, f"report-{name}")
-    report.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 # ---- dimensions and patients ---------------------------------------------------------
 
 def doctor_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,9 +260,10 @@ def doctor_current(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.doctor_current(with_arrival(pats, ff))
 
 
-def patient_latest(spark: SparkSession, folder: str) -> DataFrame:
+def patient_latest(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge the patient feed into the table of current patients at ``table``, by default a new one."""
     _feeds(spark, folder)
-    return _current_patients(spark, folder)
+    return patients.update_current(_current_patients(spark, folder), table or scratch_path(spark, "patients"))
 
 
 def patient_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,12 +303,28 @@ def schema_drift_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stage_files(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """Append the records of accepted files to the feed's staging table; list rejected files."""
-    records, rejected = landing.accepted_records(_landing(spark, folder), feed)
-    staged = scratch_path(spark, f"staging-{feed}")
-    records.write.mode("append").parquet(staged)
-    rejected.write.parquet(scratch_path(spark, f"rejected-{feed}"))
-    return spark.read.parquet(staged)
+    lines = landing.lines_of_feed(_landing(spark, folder), feed)
+    return _append_accepted(spark, *landing.accepted_records(lines, feed), scratch_path(spark, f"staging-{feed}"))
+
+
+def _append_accepted(spark: SparkSession, records: DataFrame, rejected: DataFrame, table: str) -> DataFrame:
+    """Append the records of accepted files to a staging table and list rejected files beside it."""
+    added = stored(records, "accepted")
+    added.write.mode("append").parquet(table)
+    rejected.write.mode("append").parquet(f"{table}-rejected")
+    return added
+
+
+def stage_json_files(spark: SparkSession, path: str, feed: str = "bloodtests", root: str | None = None,
+                     table: str | None = None) -> DataFrame:
+    """Append the files under ``path`` to the staging table at ``table``; returns the records added.
+
+    ``feed`` (bloodtests or patients) fixes columns and rules. File names are given below ``root``.
+    Files with a bad line are left out and listed in the folder ``{table}-rejected``.
+    """
+    apply_recommended_conf(spark)
+    records, rejected = landing.stage_json_files(spark, path, feed, root)
+    return _append_accepted(spark, records, rejected, table or scratch_path(spark, f"staging-{feed}"))
 
 
 def stage_test_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,8 +347,9 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_test_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the test feed without exact repeats; returns the stored rows."""
     tests, _ = _feeds(spark, folder)
-    return deliveries.dedup_test_feed(tests)
+    return stored(deliveries.dedup_test_feed(tests), "tests-once")
 
 
 def duplicate_test_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -212,10 +212,12 @@ def stratified_sample_tests(tests: DataFrame, fraction: float = 0.01, seed: int
     """Each row kept independently with probability ``fraction`` (Bernoulli sampling).
 
     One fraction for every laboratory makes per-row Bernoulli sampling a stratified
-    sample with equal rates; it needs no per-laboratory table and no shuffle. The
-    same seed over the same files keeps the same rows.
+    sample with equal rates; it needs no per-laboratory table and no shuffle. A row is
+    kept by a hash of its file, its place there and the seed, so the same seed over the
+    same Parquet files keeps the same rows on any number of cores.
     """
-    return tests.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+    return tests.where(F.pmod(draw, F.lit(1 << 40)) < int(fraction * (1 << 40)))
 
 
 def heavy_hitter_summaries(counters: int):

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.text import normalize_text
+from starload.functions.text import fold_accents, normalize_text
 from starload.operators.components import connected_components
 
 
@@ -67,10 +67,12 @@ def fuzzy_match_keys(patients: DataFrame) -> DataFrame:
     key needs the name codes plus one address part: the house number or the Soundex
     code of the street's first word. So "Jon Smyth, 12 Oak St." and "John Smith, 12
     Oak Street" share keys, while two people with similar names at different
-    addresses do not.
+    addresses do not. Accents are folded first, as Soundex knows plain letters only.
     """
     rows = patients.where(F.col("id").isNotNull())
-    first, last, address = (normalize_text(c) for c in ("first_name", "last_name", "address"))
+    first, last, address = (
+        fold_accents(normalize_text(c)) for c in ("first_name", "last_name", "address")
+    )
     a, b = F.soundex(first), F.soundex(last)
     names = F.when(first.isNotNull() & last.isNotNull(),
                    F.concat(F.least(a, b), F.lit("/"), F.greatest(a, b)))

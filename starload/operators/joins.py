@@ -37,13 +37,14 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     """Join ``big`` to ``small`` on ``big_key = small_key``, splitting hot keys ``salts`` ways.
 
     ``how`` is ``inner`` or ``left`` (rows of ``big`` are kept). The salt of a big-side
-    row is a hash of all its values, so it is the same in every retry of a task.
+    row is a hash of all its values, so it is the same in every retry of a task. Rows with a
+    NULL key that a ``left`` join keeps are spread in the same way.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be inner or left")
-    if not hot or salts <= 1:
+    if salts <= 1 or not hot and how == "inner":
         return big.join(small, big[big_key] == small[small_key], how).drop(small[small_key])
-    is_hot_big = F.col(big_key).isin(hot)
+    is_hot_big = F.col(big_key).isNull() | F.col(big_key).isin(hot)
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     big_salted = big.withColumn(SALT, F.when(is_hot_big, F.pmod(row_hash, F.lit(salts))).otherwise(0))
     all_salts: Column = F.sequence(F.lit(0), F.lit(salts - 1))

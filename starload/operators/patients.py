@@ -8,10 +8,13 @@ one id, so they run with partial aggregation and never gather a feed in one task
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.operators.joins import default_salts, hot_keys, salted_join
 from starload.schemas import PATIENT_COLUMNS
+from starload.session import stored
 
 FEED_COLUMNS = PATIENT_COLUMNS + ["src_file"]
 ATTRIBUTES = [c for c in PATIENT_COLUMNS if c != "id"]
@@ -46,6 +49,21 @@ def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
     return patient_latest(current.unionByName(updates))
 
 
+def update_current(updates: DataFrame, path: str) -> DataFrame:
+    """Merge ``updates`` (shaped like patient_latest) into the table of current patients at ``path``.
+
+    The merged rows are computed in full before the table is overwritten. Returns the table.
+    """
+    spark = updates.sparkSession
+    try:
+        updates = merge_latest(spark.read.parquet(path), updates)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    stored(updates, "current-patients").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def patient_history(patients_with_arrival: DataFrame) -> DataFrame:
     """Validity intervals of each patient's attributes: one row per version.
 
@@ -73,14 +91,12 @@ def patient_history(patients_with_arrival: DataFrame) -> DataFrame:
 
 def fact_with_current_patient(tests: DataFrame, current: DataFrame) -> DataFrame:
     """Each test joined once to its patient's current record (one row per id)."""
-    cur = current.select(
-        F.col("id").alias("patient_id"), "doc_id", "age", "sex"
-    )
+    cur = current.select("id", "doc_id", "age", "sex")
     t = tests.where(F.col("patient_id").isNotNull()).select(
         "ap_hi", "ap_lo", "cholesterol", "gluc", "smoke", "alco", "active", "cardio",
         "lab_id", "patient_id", "date",
     )
-    return t.join(cur, "patient_id").select(
+    return salted_join(t, cur, "patient_id", "id", hot_keys(t, "patient_id"), default_salts(t)).select(
         "ap_hi", "ap_lo", "cholesterol", "gluc", "smoke", "alco", "active", "cardio",
         "lab_id", "patient_id", "date", "doc_id", "age", "sex",
     )

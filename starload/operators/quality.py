@@ -71,13 +71,12 @@ def check_no_nulls(tables: dict[str, DataFrame], pairs: Iterable[tuple[str, str]
     )
 
 
-def raise_on_failure(report: DataFrame, what: str = "check") -> None:
-    """Raise ``DataQualityError`` naming the first failing row of a small report."""
-    failed = report.where(~F.col("passed")).limit(1).collect()
-    if failed:
-        row = failed[0].asDict()
-        where = f"{row.get('table_name')}.{row.get('column_name')}"
-        raise DataQualityError(f"{what} failed for {where}: {row}")
+def raise_on_failure(report: DataFrame, pairs: Iterable[tuple[str, str]]) -> None:
+    """Raise ``DataQualityError`` naming the first of ``pairs`` that failed; a report has a row for each."""
+    failed = {(r.table_name, r.column_name): r.null_count for r in report.where("not passed").collect()}
+    for table, column in pairs:
+        if (table, column) in failed:
+            raise DataQualityError(f"null check failed for {table}.{column}: {failed[table, column]} rows")
 
 
 def primary_key_violations(df: DataFrame, key: str, table: str) -> DataFrame:

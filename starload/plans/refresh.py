@@ -6,8 +6,10 @@ append the fact with ids, load the three dimensions, then report the red list.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starload.functions.dates import TEST_DAY_SQL, test_day
 from starload.functions.guards import require_not_null
@@ -16,7 +18,7 @@ from starload.operators.fact import fact_join, number_rows
 from starload.operators.monitoring import red_list, totals_from_fact
 from starload.plans.warehouse import Warehouse
 from starload.schemas import BLOODTEST, PATIENT_COLUMNS, TEST_COLUMNS
-from starload.session import scratch_path
+from starload.session import scratch_path, stored
 
 
 def load_fact_bloodtest(wh: Warehouse, tests: DataFrame, patients: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def load_fact_bloodtest(wh: Warehouse, tests: DataFrame, patients: DataFrame) ->
     rows = require_not_null(fact_join(tests, patients), ["date"], "bloodtest")
     numbered = number_rows(wh.spark, rows, scratch_path(wh.spark, "fact"), start)
     wh.append(BLOODTEST.name, numbered)
-    return numbered
+    return wh.table(BLOODTEST.name).where(F.col("bloodtest_id") >= start).select(*numbered.columns)
 
 
 def load_dimension(wh: Warehouse, name: str, rows: DataFrame, mode: str = "append") -> DataFrame:
@@ -73,21 +75,38 @@ def write_bucketed_staging(spark: SparkSession, tests: DataFrame, patients: Data
 
 def backfill_fact_range(tests: DataFrame, patients: DataFrame, path: str,
                         from_day: str = "2024-01-01", to_day: str = "2024-12-31") -> DataFrame:
-    """Rebuild the fact rows of test days ``from_day .. to_day`` in a day-partitioned table.
+    """Rebuild the fact rows of test days ``from_day .. to_day`` in the day-partitioned table at ``path``.
 
-    Only the day partitions that receive rows are overwritten; other days stay as they
-    were. Returns the table's rows of the range (read with partition pruning).
+    The new rows are computed in full before the table changes. Every day of the range is
+    then overwritten, also those that have no rows any more; other days stay as they were.
+    Returns the table's rows of the range (read with partition pruning).
     """
-    lo, hi = F.lit(from_day).cast("date"), F.lit(to_day).cast("date")
-    in_range = tests.withColumn("day", test_day("date")).where(F.col("day").between(lo, hi))
-    rows = fact_join(in_range.drop("day"), patients).withColumn("day", test_day("date"))
+    spark = tests.sparkSession
+    in_range = F.col("day").between(F.lit(from_day).cast("date"), F.lit(to_day).cast("date"))
+    chosen = tests.withColumn("day", test_day("date")).where(in_range).drop("day")
+    rows = stored(fact_join(chosen, patients).withColumn("day", test_day("date")), "backfill")
+    emptied = _days(_fact_by_day(spark, path, rows.schema).where(in_range)) - _days(rows)
     (
         rows.hint("rebalance", "day").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day").parquet(path)
     )
-    stored = tests.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.where(F.col("day").between(lo, hi))
+    for day in sorted(emptied):
+        rows.drop("day").limit(0).write.mode("overwrite").parquet(f"{path}/day={day}")
+    return _fact_by_day(spark, path, rows.schema).where(in_range)
+
+
+def _fact_by_day(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _days(rows: DataFrame) -> set:
+    return {r.day for r in rows.select("day").distinct().collect()}
 
 
 # DuckDB statement of the backfill's default range over the feed tables, used to test it.

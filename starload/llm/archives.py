@@ -29,27 +29,27 @@ BROADCAST_ROWS = 2_000_000
 
 
 def revisits(headers: DataFrame) -> DataFrame:
-    """``(page_id, refers_to)`` for pages whose payload is stored with another page."""
+    """``(page_id, payload_digest, refers_to)`` for pages whose payload is stored with another page."""
     large = headers.where(F.col("payload_bytes") >= LEAST_SHARED)
     same = ["payload_digest", "payload_bytes"]
     shared = large.groupBy(same).agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return large.join(shared, same).where("page_id <> refers_to").select("page_id", "refers_to")
+    return large.join(shared, same).where("page_id <> refers_to").select("page_id", "payload_digest", "refers_to").distinct()
 
 
 def _record(date: str) -> Column:
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     is_revisit = F.col("refers_to").isNotNull()
-    page = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
+    page = lambda c: F.concat(F.lit("<urn:page:"), c.cast("string"), F.lit(">"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"),
                     line("Content-Length", F.col("payload_bytes").cast("string")), F.lit("\r\n"))
     block = F.when(is_revisit, http).otherwise(F.concat(http, "payload"))
     maybe = lambda c: F.coalesce(c, F.lit(""))
     return F.concat(
         F.lit(VERSION), line("WARC-Type", F.when(is_revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", page("page_id")), line("WARC-Date", F.lit(date)),
+        line("WARC-Record-ID", page(F.coalesce(F.col("page_id").cast("string"), F.lit("")))), line("WARC-Date", F.lit(date)),
         maybe(line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]+", " "))),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")),
-        maybe(F.concat(line("WARC-Refers-To", page("refers_to")), line("WARC-Profile", F.lit(PROFILE)))),
+        maybe(F.concat(line("WARC-Refers-To", page(F.col("refers_to"))), line("WARC-Profile", F.lit(PROFILE)))),
         line("Content-Type", F.lit("application/http; msgtype=response")),
         line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block, F.lit("\r\n\r"))  # the writer ends it with \n
 
@@ -61,7 +61,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
                         F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha1(payload.cast("binary")).alias("payload_digest"))
     found = stored(revisits(rows.select("page_id", "payload_bytes", "payload_digest")), "revisits")
     few = found.count() <= BROADCAST_ROWS
-    records = rows.join(F.broadcast(found) if few else found, "page_id", "left").select(_record(date).alias("value"))
+    records = rows.join(F.broadcast(found) if few else found, ["page_id", "payload_digest"], "left").select(_record(date).alias("value"))
     records.write.option("compression", "gzip").option("lineSep", "\n").text(path)
 
 
@@ -78,7 +78,7 @@ def _records(parts: Iterator[str]) -> Iterator[dict]:
         while len(data) < size:
             data += (BETWEEN + next(parts)).encode()
         payload = data[:size].partition(b"\r\n\r\n")[2]
-        page = lambda name: int(fields[name][len("<urn:page:") : -1]) if name in fields else None
+        page = lambda name: int(number) if (number := fields.get(name, "")[len("<urn:page:") : -1]) else None
         whole = fields["WARC-Type"] == "response"
         yield {"page_id": page("WARC-Record-ID"), "record_type": fields["WARC-Type"], "refers_to": page("WARC-Refers-To"),
                "url": fields.get("WARC-Target-URI"), "payload": payload.decode() if whole else None,
@@ -109,14 +109,14 @@ def archive_pages(pages: DataFrame, path: str | None = None) -> DataFrame:
     """Write the pages, read the archives back and resolve revisits: one row per page.
 
     ``(page_id, payload_bytes, payload_digest, record_type, refers_to)``; a revisit takes its size from the response
-    that it refers to.
+    that it refers to. A page without an id is a response that no other refers to; rows that repeat an id are all kept.
     """
     spark = pages.sparkSession
     path = path or scratch_path(spark, "archives")
     write_archives(pages, path)
     records = stored(read_archives(spark, path).select(
         "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"), "records")
-    responses = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"))
-    resolved = records.where("record_type = 'revisit'").join(responses, "refers_to").select(
+    responses = records.where(f"record_type = 'response' and payload_bytes >= {LEAST_SHARED}").select(F.col("page_id").alias("refers_to"), "payload_digest", F.col("payload_bytes").alias("full_bytes"))
+    resolved = records.where("record_type = 'revisit'").join(responses.distinct(), ["refers_to", "payload_digest"]).select(
         "page_id", F.col("full_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
     return records.where("record_type = 'response'").union(resolved)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.llm.ids import one_row_per_id
 from starload.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -23,6 +24,7 @@ PLACE_BITS = 24
 PLACES = (1 << PLACE_BITS) - 1
 # Consecutive ids whose order is found together.
 RANGE = 4096
+NO_ID = 2**63 - 1
 
 
 def _first_from(line: Column, least: Column, size: Column) -> Column:
@@ -90,9 +92,10 @@ def edit_likeness(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     """Fingerprints of each text and of an edited one, and how alike they and the next text's are.
 
     In the edited text the last half is replaced by the first half as many characters of the next document by id.
-    NULL texts count as empty. Other columns are ignored.
+    NULL texts count as empty. Rows that share an id, or have none, are one document with the greatest of their
+    texts; the one without an id comes last. Other columns are ignored.
     """
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = one_row_per_id(docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")))
     rows = rows.withColumn("n_chars", F.length("text").cast("long"))
     prints = stored(with_fingerprint(rows, "text", "print").select("id", "n_chars", "print"), "fingerprints")
     order = stored(followers(prints.select("id", "n_chars")), "order")
@@ -103,6 +106,6 @@ def edit_likeness(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     edited = kept.join(sent, "id").join(prints.select("id", "print"), "id").withColumn("edited", F.concat("start", "head"))
     done = with_fingerprint(edited, "edited", "edited_print")
     return done.select(
-        F.col("id").cast(docs.schema[key].dataType).alias(key), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        F.nullif(F.col("id"), F.lit(NO_ID)).cast(docs.schema[key].dataType).alias(key), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         written("print").alias("fingerprint"), written("edited_print").alias("edited_fingerprint"),
         likeness("print", "edited_print").alias("near_edited"), likeness("print", "next_print").alias("near_next"))

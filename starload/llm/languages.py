@@ -235,7 +235,10 @@ def identify(docs: DataFrame, network: ByteNetwork | None, key: str = "doc_id",
 
 def recognised(docs: DataFrame, network: ByteNetwork | None, key: str = "doc_id", text: str = "text",
                least_score: float = LEAST_SCORE) -> DataFrame:
-    """The documents with all their columns, but for those without a language or with a score below the least."""
+    """The documents with all their columns, but for those without a language or with a score below the least.
+
+    Rows that share an id go together; a document without an id stays.
+    """
     found = identify(docs, network, key, text)
     rejected = stored(found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score)).select(F.col(key).alias("_rejected")), "rejected")
     few = rejected.count() <= BROADCAST_IDS
@@ -244,7 +247,7 @@ def recognised(docs: DataFrame, network: ByteNetwork | None, key: str = "doc_id"
 
 def held_out(key: str = "doc_id") -> F.Column:
     """A quarter of the documents, by a checksum of their id, that no network learns from."""
-    return F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
 def identify_held_out(docs: DataFrame, key: str = "doc_id") -> DataFrame:

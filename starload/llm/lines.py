@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.arrays import Block, lists, map_texts, prefix_hash, row_of, span_hash, spread
+from starload.llm.ids import one_row_per_id
 from starload.session import stored
 
 # Lines match if they share at least SIMILAR / 5 of their words.
@@ -182,12 +183,13 @@ def later_matches(texts: DataFrame) -> DataFrame:
 def without_later_matches(docs: DataFrame, key: str = "doc_id", text: str = "text", carry: list[str] | None = None) -> DataFrame:
     """One row per document: ``(key, text, n_lines, n_removed)``, the text without lines that an earlier line matches.
 
-    Lines without words stay. A NULL text stays NULL and has no lines. Rows that repeat an id are one document.
+    Lines without words stay. A NULL text stays NULL and has no lines. Rows that share an id are one document
+    with the greatest of their texts; a document without an id comes before all others and is kept.
     Of other columns those named in ``carry`` come along, the rest is ignored.
     """
     carry = carry or []
     kept = [F.col(c).alias(f"carried_{i}") for i, c in enumerate(carry)]
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), *kept)
+    texts = one_row_per_id(docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), *kept))
     removed = stored(later_matches(texts.select("id", "text")), "removed-lines")
 
     def make(rows: pa.RecordBatch, block: Block) -> dict:

@@ -72,9 +72,12 @@ def mix(docs: DataFrame, source: str = "source", key: str = "doc_id", text: str
 
 
 def mixed_documents(docs: DataFrame, source: str = "source", key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
-    """The documents of the mix, each as often as it is taken, with their own columns."""
+    """The documents of the mix, each as often as it is taken, with their own columns.
+
+    Rows that share an id, or have none, are all taken as often as the one of them that is taken most.
+    """
     taken = mix(docs, source, key, text, **settings).where("copies > 0").select(F.col(key).alias("_taken_id"), F.col("copies").alias("_copies"))
-    taken = stored(taken, "mix")
+    taken = stored(taken.groupBy("_taken_id").agg(F.max("_copies").alias("_copies")), "mix")
     few = taken.count() <= BROADCAST_ROWS
-    rows = docs.join(F.broadcast(taken) if few else taken, F.col(key) == F.col("_taken_id"))
+    rows = docs.join(F.broadcast(taken) if few else taken, F.col(key).eqNullSafe(F.col("_taken_id")))
     return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*(docs[c] for c in docs.columns))

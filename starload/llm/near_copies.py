@@ -150,7 +150,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
 
     ``component_id`` is the smallest id reachable over links, the document's own included;
     ``kept`` marks the one document of each component that has this id. Texts that are NULL, empty
-    or without words stay alone. Columns other than the key and the text are ignored.
+    or without words stay alone, and so do documents without an id, whose ``component_id`` is NULL. Columns other than the key and the text are ignored.
     """
     found = stored(features(docs, width, key, text), "signatures")
 
@@ -184,7 +184,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
     label = F.coalesce("label", found["id"])
     return found.join(labels, "id", "left").select(
         found["id"].cast(docs.schema[key].dataType).alias(key), "n_shingles",
-        label.alias("component_id"), (label == found["id"]).alias("kept"))
+        label.alias("component_id"), F.coalesce(label == found["id"], F.lit(True)).alias("kept"))
 
 
 def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from starload.llm.arrays import (
     Block, lists, map_texts, prefix_hash, row_of, small_batches, span_hash, spread, window_starts,
 )
+from starload.llm.ids import one_row_per_id
 from starload.session import stored
 
 # Words of a seed.
@@ -55,7 +56,7 @@ class Windows:
             self.anchor = self.seeds = np.zeros(0, np.uint64)
 
 
-def anchors(docs: DataFrame, length: int, key: str, text: str) -> DataFrame:
+def anchors(docs: DataFrame, length: int) -> DataFrame:
     """``(anchor, id, places)``: the anchors of each text and at how many places each stands."""
     reach = length - SEED + 1
 
@@ -69,10 +70,9 @@ def anchors(docs: DataFrame, length: int, key: str, text: str) -> DataFrame:
         order = np.lexsort((value, row))
         value, row = value[order], row[order]
         new = np.flatnonzero(np.concatenate([[True], (value[1:] != value[:-1]) | (row[1:] != row[:-1])])[: len(value)])
-        ids = rows.column(key).cast(pa.int64()).to_numpy()
-        return {"anchor": value[new].view(np.int64), "id": ids[row[new]], "places": np.diff(np.append(new, len(value)))}
+        return {"anchor": value[new].view(np.int64), "id": rows.column("id").take(pa.array(row[new])), "places": np.diff(np.append(new, len(value)))}
 
-    return map_texts(docs.select(key, text), make, "anchor long, id long, places long", text)
+    return map_texts(docs, make, "anchor long, id long, places long")
 
 
 def repeated(rows: DataFrame, value: str, places: F.Column) -> DataFrame:
@@ -160,11 +160,12 @@ def without_repeats(docs: DataFrame, length: int = 35, key: str = "doc_id", text
     """One row per document: ``(key, n_words, n_removed, kept_text, begins, ends)``.
 
     ``begins`` and ``ends`` count words and bound the maximal repeats removed; NULL if there are none.
-    A NULL text has no words; texts shorter than ``length`` words are kept whole. Columns other than the
+    Rows that share an id are one document with the greatest of their texts; documents without an id are kept
+    whole. A NULL text has no words; texts shorter than ``length`` words are kept whole. Columns other than the
     key and the text are ignored.
     """
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    places = stored(anchors(docs, length, key, text), "anchors")
+    texts = one_row_per_id(docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")))
+    places = stored(anchors(texts, length), "anchors")
     seeds = repeated(places, "anchor", F.col("places")).groupBy("id").agg(F.collect_list("anchor").alias("seeds"))
     seeds = stored(_sorted_seeds(seeds), "seeds")
     found = stored(windows_at_seeds(_with_lists(texts, seeds, F.size("seeds"), "inner"), length), "windows")

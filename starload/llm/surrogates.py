@@ -147,19 +147,21 @@ def _written(kind: Column, own: Column, new: Column) -> Column:
 def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``(key, text, n_replaced, kinds)``, the text with surrogates in place.
 
-    Texts without such values, empty and NULL texts stay as they are. Other columns are ignored.
+    Texts without such values, empty and NULL texts stay as they are. Rows without an id or with a
+    repeated one are treated like all others. Other columns are ignored.
     """
-    rows = docs.select(F.col(key), F.col(text).alias("text"))
-    found = rows.select(key, F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("values"))
-    found = stored(_cores(found.where(F.size("values") > 0).select(key, F.posexplode("values").alias("place", "value"))), "personal-data")
+    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("text_hash"))
+    found = rows.select("id", "text_hash", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("values"))
+    found = stored(_cores(found.where(F.size("values") > 0).select("id", "text_hash", F.posexplode("values").alias("place", "value"))), "personal-data")
     names = assign(found, secret)
     written = found.join(names, ["kind", "core"]).select(
-        key, "place", "kind", F.concat("label", _written(F.col("kind"), F.col("own"), F.col("new"))).alias("new"))
-    by_text = stored(written.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("place", "kind", "new"))).alias("found")), "replacements")
+        F.col("id").alias("found_id"), F.col("text_hash").alias("found_hash"), "place", "kind", F.concat("label", _written(F.col("kind"), F.col("own"), F.col("new"))).alias("new"))
+    by_text = stored(written.groupBy("found_id", "found_hash").agg(F.array_sort(F.collect_set(F.struct("place", "kind", "new"))).alias("found")), "replacements")
     few = (by_text.agg(F.sum(F.size("found"))).first()[0] or 0) <= BROADCAST_VALUES
-    joined = rows.join(F.broadcast(by_text) if few else by_text, key, "left")
+    same = (F.col("text_hash") == F.col("found_hash")) & F.col("id").eqNullSafe(F.col("found_id"))
+    joined = rows.join(F.broadcast(by_text) if few else by_text, same, "left")
     parts = F.zip_with(F.split("text", ANY, -1), "found.new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     return joined.select(
-        key, F.when(F.col("found").isNull(), F.col("text")).otherwise(F.array_join(parts, "")).alias("text"),
+        F.col("id").alias(key), F.when(F.col("found").isNull(), F.col("text")).otherwise(F.array_join(parts, "")).alias("text"),
         F.coalesce(F.size("found"), F.lit(0)).cast("long").alias("n_replaced"),
         F.coalesce(F.array_sort(F.array_distinct("found.kind")), F.array().cast("array<string>")).alias("kinds"))

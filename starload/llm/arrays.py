@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 # Bytes of text handled at once; the arrays of a block take about 40 bytes for each.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 # Rows that Spark hands to Python at once: long texts must not pile up in one batch.
 BATCH_ROWS = 500
 

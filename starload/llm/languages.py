@@ -24,7 +24,7 @@ SAMPLE_RUNS = 60
 # Longer runs of letters, as in scripts without spaces, are read in parts of this many bytes.
 LONGEST_RUN = 16
 # Distinct runs whose probabilities a task keeps; beyond it the store starts anew.
-KEPT_RUNS = 1_000_000
+KEPT_RUNS = 500_000
 UNKNOWN = "und"
 # Documents whose best language scores less are no text in any language known.
 LEAST_SCORE = 0.3
@@ -198,8 +198,8 @@ class _Reader:
         sums = np.zeros((len(begin), self.sums.shape[1]), np.float32)
         for n in np.unique(size).tolist():
             some = np.flatnonzero(size == n)
-            for k in range(0, len(some), 4096):
-                part = some[k : k + 4096]
+            for k in range(0, len(some), 1024):
+                part = some[k : k + 1024]
                 sums[part] = self.network.probabilities(data[begin[part][:, None] + np.arange(n)])[0].sum(0)
         keep = np.concatenate([self.keys, keys[new]])
         order = np.argsort(keep)

@@ -82,9 +82,21 @@ def word_rarity(lines: DataFrame) -> np.ndarray:
     return np.minimum(np.log2(counts + 1) * 6, 255).astype(np.uint64)
 
 
-def _sets(block: Block, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each line's distinct words from rare to frequent, flat, with the lines' offsets; each text's first line."""
+def _line_numbers(first_line: np.ndarray, lines: pa.ListArray) -> np.ndarray:
+    """Where in the block the ``lines`` of each text are."""
+    return first_line[np.repeat(np.arange(len(lines)), lines.value_lengths().fill_null(0).to_numpy())] + lines.flatten().to_numpy()
+
+
+def _sets(block: Block, rarity: np.ndarray, lines: pa.ListArray, listed: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each line's distinct words from rare to frequent, flat, with the lines' offsets; each text's first line.
+
+    Only lines among the ``lines`` of their text have words, or only the others if ``listed`` is false.
+    """
     line_starts, _, first_line, words, line = _word_lines(block)
+    named = np.zeros(len(line_starts), bool)
+    named[_line_numbers(first_line, lines)] = True
+    wanted = (named == listed)[line]
+    words, line = words[wanted], line[wanted]
     bits = np.uint64(64 - max(1, int(len(line_starts)).bit_length()))
     rank = (rarity[_word_bins(words)] << np.uint64(56)) | (words >> np.uint64(8))
     order = np.argsort((line.astype(np.uint64) << bits) | (rank >> (np.uint64(64) - bits)))
@@ -100,17 +112,13 @@ def prefix_words(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
     ``word`` is a short hash; words that share one only give more pairs to check.
     """
     def make(rows: pa.RecordBatch, block: Block) -> dict:
-        words, first, first_line = _sets(block, rarity)
+        words, first, first_line = _sets(block, rarity, rows.column("lines"), False)
         n = np.diff(first)
-        known = rows.column("lines")
-        n_left = n.copy()
-        n_left[first_line[np.repeat(np.arange(len(rows)), known.value_lengths().fill_null(0).to_numpy())] + known.flatten().to_numpy()] = 0
-        some = np.flatnonzero(n_left)
+        some = np.flatnonzero(n)
         size = n[some] - -(-n[some] * SIMILAR // 5) + 1
         owner = row_of(first_line)[some]
         bit = np.uint64(1) << (words >> np.uint64(58))
-        every = np.flatnonzero(n)
-        parity = (np.bitwise_xor.reduceat(bit, first[every]) if len(every) else bit)[np.searchsorted(every, some)]
+        parity = np.bitwise_xor.reduceat(bit, first[some]) if len(some) else bit
         each = np.repeat(np.arange(len(some)), size)
         at = spread(first[some], size)
         return {"word": (words[at] >> np.uint64(16)).astype(np.uint32).view(np.int32), "id": rows.column("id").take(pa.array(owner[each])),
@@ -130,11 +138,11 @@ def _with_lines(texts: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
 def _confirmed(texts: DataFrame, pairs: DataFrame, rarity: np.ndarray) -> DataFrame:
     """The later lines ``(id, line)`` of the pairs whose full sets match."""
     def make(rows: pa.RecordBatch, block: Block) -> dict:
-        words, first, first_line = _sets(block, rarity)
         wanted = rows.column("lines")
+        words, first, first_line = _sets(block, rarity, wanted, True)
         line = wanted.flatten().to_numpy()
         owner = np.repeat(np.arange(len(rows)), wanted.value_lengths().to_numpy())
-        at = first_line[owner] + line
+        at = _line_numbers(first_line, wanted)
         size = np.diff(first)[at]
         return {"id": rows.column("id").take(pa.array(owner)), "line": line,
                 "words": lists(words[spread(first[at], size)].view(np.int64), np.concatenate([[0], np.cumsum(size)]), pa.int64())}
@@ -163,18 +171,24 @@ def later_matches(texts: DataFrame) -> DataFrame:
     equal = stored(lines.select("id", "line", "line_hash").join(classes, "line_hash")
                    .where(F.struct("id", "line") != F.col("first")).select("id", "line"), "equal-lines")
 
-    posts = stored(prefix_words(_with_lines(texts, equal, "left"), rarity), "prefix-words")
+    # Each line against the earliest one with the same prefix word, which then needs no more comparisons for it.
+    posts = prefix_words(_with_lines(texts, equal, "left"), rarity)
     group = Window.partitionBy("word").orderBy("id", "line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hubs = posts.withColumn("hub", F.first(F.struct("id", "line", "n", "place", "parity")).over(group))
-    to_hub = hubs.where((F.struct("id", "line") != F.struct("hub.id", "hub.line")) & _may_match("", "hub."))
-    pairs = stored(to_hub.select("id", "line", F.col("hub.id").alias("id_0"), F.col("hub.line").alias("line_0")).distinct(), "line-pairs")
+    later = stored(hubs.where(F.struct("id", "line") != F.struct("hub.id", "hub.line")).select(
+        *posts.columns, *(F.when(_may_match("", "hub."), F.col(f"hub.{c}")).alias(f"{c}_0") for c in ("id", "line"))), "later-words")
+    pairs = stored(later.where("line_0 is not null").select("id", "line", "id_0", "line_0").distinct(), "line-pairs")
     near = stored(_confirmed(texts, pairs, rarity), "near-lines")
 
-    # Lines without a match so far, against all before them.
+    # Lines without a match so far, against all others before them. Both sides of the join have the same rows and
+    # columns, so Spark shuffles them once; that one side is open is therefore tested in the join.
     few = near.count() <= BROADCAST_LINES
-    left = posts.join(F.broadcast(near) if few else near, ["id", "line"], "left_anti")
-    x, y = left.alias("x"), posts.alias("y")
-    rest = x.join(y, (F.col("x.word") == F.col("y.word")) & (F.struct("y.id", "y.line") < F.struct("x.id", "x.line")) & _may_match("x.", "y."))
+    matched = near.withColumn("matched", F.lit(1))
+    posts = later.select(posts.columns).join(F.broadcast(matched) if few else matched, ["id", "line"], "left")
+    posts = posts.withColumn("open", F.when(F.col("matched").isNull(), 1).otherwise(0)).drop("matched")
+    x, y = posts.alias("x"), posts.alias("y")
+    open_x = F.greatest(F.col("x.open"), -F.col("y.open")) == 1
+    rest = x.join(y, open_x & (F.col("x.word") == F.col("y.word")) & (F.struct("y.id", "y.line") < F.struct("x.id", "x.line")) & _may_match("x.", "y."))
     rest = stored(rest.select("x.id", "x.line", F.col("y.id").alias("id_0"), F.col("y.line").alias("line_0")).distinct()
                   .join(pairs, ["id", "line", "id_0", "line_0"], "left_anti"), "line-pairs")
     return equal.union(near).union(_confirmed(texts, rest, rarity)).distinct()
@@ -196,7 +210,7 @@ def without_later_matches(docs: DataFrame, key: str = "doc_id", text: str = "tex
         starts, ends, first = _lines(block)
         gone = rows.column("lines")
         keep = np.ones(len(starts), bool)
-        keep[first[np.repeat(np.arange(len(rows)), gone.value_lengths().fill_null(0).to_numpy())] + gone.flatten().to_numpy()] = False
+        keep[_line_numbers(first, gone)] = False
         kept = np.concatenate([[0], np.cumsum(keep)])[first]
         begin, size = starts[keep], ends[keep] - starts[keep] + 1
         data = np.append(block.data, np.uint8(0x0A))[spread(begin, size)]

@@ -4,7 +4,7 @@ Found are e-mail and IP addresses, telephone and card numbers, access keys, labe
 tokens, and names after a title. One value gets one surrogate in all texts, however it is written
 (upper or lower case, other separators), so mentions of one person still agree. Two values never share a
 surrogate, and no surrogate is a value that the texts hold: both are checked over the whole table, and
-clashes are drawn again. Surrogates follow from a secret key and can't be told from values without it.
+clashes are drawn again, longer in the end, so that every value gets one. Surrogates follow from a secret key and can't be told from values without it.
 
 Everything runs in DataFrame functions. Texts are matched twice and never leave their rows;
 only the values found are shuffled.
@@ -21,13 +21,15 @@ from starload.session import stored
 
 # Values that may be sent to every task; beyond it, texts meet their surrogates by a shuffle.
 BROADCAST_VALUES = 2_000_000
+# Draws that keep a value's length. Each later draw is one place longer, so free surrogates never run out.
+SAME_LENGTH_DRAWS = 3
 
 MALE_TITLES = "Mr|Mister|Herr|Señor|Monsieur|господин|Господин|κύριος|Κύριος"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Señora|Madame|Mme|госпожа|Госпожа|κυρία|Κυρία"
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "key": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
-    "secret": r"(?i:\b(?:password|passwd|pwd|secret|token|api_?key)\b\"?\s{0,3}[=:]\s{0,3}[\"']?)[0-9A-Za-z/+_-]{8,}",
+    "secret": r"(?i:\b(?:password|passwd|pwd|secret|token|api_?key)\b\"?\s{0,3}[=:]\s{0,3}[\"']?)(?=[/+_-]*[0-9A-Za-z])[0-9A-Za-z/+_-]{8,}",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "card": r"(?<!\d)(?:\d{4}[ -]){3}\d{4}(?!\d)|(?<!\d)\d{13,19}(?!\d)",
     "phone": r"(?<!\w)\+?(?:\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)",
@@ -74,23 +76,24 @@ def _scrambled(text: Column, number) -> Column:
     return F.array_join(F.transform(F.split(text, ""), one), "")
 
 
-def _card(core: Column, number) -> Column:
-    """As many digits, the last of which makes the check sum right."""
-    n = F.length(core)
+def _card(core: Column, number, longer: int) -> Column:
+    """As many digits and ``longer`` more, the last of which makes the check sum right."""
+    n = F.length(core) + longer
     digits = F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.pmod(number(i), F.lit(10)).cast("int"))
     doubled = F.transform(digits, lambda d, i: F.when((n - i) % 2 == 0, d * 2 - F.when(d > 4, 9).otherwise(0)).otherwise(d))
     total = F.aggregate(doubled, F.lit(0), lambda a, d: a + d)
     return F.concat(F.array_join(digits.cast("array<string>"), ""), F.pmod(-total, F.lit(10)).cast("string"))
 
 
-def _name(core: Column, number) -> Column:
-    """Words of three syllables in the script of the name; the last vowel tells the gender."""
+def _name(core: Column, number, attempt: int) -> Column:
+    """Words in the script of the name, of three syllables and one more for each attempt; the last vowel tells the gender."""
     def words(script: str) -> Column:
         consonants, vowels, male, female = SCRIPTS[script]
-        syllable = lambda i, k, last: F.concat(_pick(consonants, number(i * 8 + k)), _pick(last, number(i * 8 + k + 4)))
-        end = lambda i: F.when(core.startswith("f:"), syllable(i, 2, female)).otherwise(syllable(i, 2, male))
+        n = 3 + attempt
+        syllable = lambda i, k, last: F.concat(_pick(consonants, number(i * 2 * n + k)), _pick(last, number(i * 2 * n + k + n)))
+        end = lambda i: F.when(core.startswith("f:"), syllable(i, n - 1, female)).otherwise(syllable(i, n - 1, male))
         return F.array_join(F.transform(F.split(F.substring(core, 3, 1000), " "), lambda w, i: F.concat(
-            syllable(i, 0, vowels), syllable(i, 1, vowels), end(i))), " ")
+            *(syllable(i, k, vowels) for k in range(n - 1)), end(i))), " ")
 
     return F.when(core.rlike(r"\p{IsCyrillic}"), words("cyrillic")).when(core.rlike(r"\p{IsGreek}"), words("greek")).otherwise(words("latin"))
 
@@ -98,12 +101,14 @@ def _name(core: Column, number) -> Column:
 def surrogate(kind: Column, core: Column, secret: str, attempt: int) -> Column:
     """The surrogate of a value's core: its lower-case letters and digits, or the whole address."""
     number = _draw(secret, core, attempt)
-    octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (F.pmod(number(i), F.lit(254)) + 1).cast("string")), ".")
+    longer = max(0, attempt + 1 - SAME_LENGTH_DRAWS)
+    more = F.concat(F.lit(""), *(_pick("0123456789", number(F.lit(-k))) for k in range(1, longer + 1)))
+    octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (F.pmod(number(i), F.lit(254 * 10**longer)) + 1).cast("string")), ".")
     # Domains end in .example, which nobody can register.
-    address = F.concat(_scrambled(F.regexp_replace(core, r"\.[a-z]+$", ""), number), F.lit(".example"))
-    key = F.concat(F.substring(core, 1, 4), _scrambled(F.substring(core, 5, 100), number))
-    return (F.when(kind == "ip", octets).when(kind == "email", address).when(kind == "card", _card(core, number))
-            .when(kind == "name", _name(core, number)).when(kind == "key", key).otherwise(_scrambled(core, number)))
+    address = F.concat(more, _scrambled(F.regexp_replace(core, r"\.[a-z]+$", ""), number), F.lit(".example"))
+    key = F.concat(F.substring(core, 1, 4), _scrambled(F.substring(core, 5, 100), number), more)
+    return (F.when(kind == "ip", octets).when(kind == "email", address).when(kind == "card", _card(core, number, longer))
+            .when(kind == "name", _name(core, number, attempt)).when(kind == "key", key).otherwise(F.concat(_scrambled(core, number), more)))
 
 
 def _cores(found: DataFrame) -> DataFrame:
@@ -139,7 +144,8 @@ def _written(kind: Column, own: Column, new: Column) -> Column:
     """The surrogate with the separators and the case of the value it replaces."""
     character = lambda c, i: F.when(c.rlike(r"[\p{L}\p{N}]"), F.substr(new, F.length(
         F.regexp_replace(F.substr(own, F.lit(1), i + 1), r"[^\p{L}\p{N}]", "")), F.lit(1))).otherwise(c)
-    filled = F.array_join(F.transform(F.split(own, ""), character), "")
+    places = F.length(F.regexp_replace(own, r"[^\p{L}\p{N}]", ""))
+    filled = F.concat(F.array_join(F.transform(F.split(own, ""), character), ""), F.substr(new, places + 1))
     name = F.when(F.upper(own) == own, F.upper(new)).otherwise(F.initcap(new))
     return F.when(kind.isin("card", "phone"), filled).when(kind == "name", name).when(kind == "key", F.upper(new)).otherwise(new)
 

@@ -21,8 +21,9 @@ from starload.session import scratch_path, stored
 
 # Smaller payloads are stored again; a revisit record would save little.
 LEAST_SHARED = 1000
-VERSION = "WARC/1.1\r\n"
-BETWEEN = "\r\n\r\n" + VERSION
+# Every record starts with this. Hadoop's line reader misses a separator that begins inside a partial match cut by
+# the end of its buffer. The line breaks before a record can't be part of such a match, as they would be if they belonged to it.
+START = "WARC/1.1\r\nWARC-Type: "
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Revisits that may be sent to every task; beyond it, pages meet them by a shuffle.
 BROADCAST_ROWS = 2_000_000
@@ -45,7 +46,7 @@ def _record(date: str) -> Column:
     block = F.when(is_revisit, http).otherwise(F.concat(http, "payload"))
     maybe = lambda c: F.coalesce(c, F.lit(""))
     return F.concat(
-        F.lit(VERSION), line("WARC-Type", F.when(is_revisit, "revisit").otherwise("response")),
+        F.lit(START), F.when(is_revisit, "revisit").otherwise("response"), F.lit("\r\n"),
         line("WARC-Record-ID", page(F.coalesce(F.col("page_id").cast("string"), F.lit("")))), line("WARC-Date", F.lit(date)),
         maybe(line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]+", " "))),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")),
@@ -70,13 +71,15 @@ def _fields(head: str) -> dict[str, str]:
 
 
 def _records(parts: Iterator[str]) -> Iterator[dict]:
-    """Records from texts cut at each ``BETWEEN``, also where a payload holds one."""
+    """Records from texts cut at each ``START``, also where a payload holds one."""
     for part in parts:
-        head, _, block = part.removeprefix(VERSION).partition("\r\n\r\n")
-        fields = _fields(head)
+        if not part:  # before the first record of a file
+            continue
+        head, _, block = part.partition("\r\n\r\n")
+        fields = _fields("WARC-Type: " + head)
         size, data = int(fields["Content-Length"]), block.encode()
         while len(data) < size:
-            data += (BETWEEN + next(parts)).encode()
+            data += (START + next(parts)).encode()
         payload = data[:size].partition(b"\r\n\r\n")[2]
         page = lambda name: int(number) if (number := fields.get(name, "")[len("<urn:page:") : -1]) else None
         whole = fields["WARC-Type"] == "response"
@@ -101,7 +104,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return spark.read.option("lineSep", BETWEEN).text(path).mapInArrow(
+    return spark.read.option("lineSep", START).text(path).mapInArrow(
         run, "page_id long, record_type string, refers_to long, url string, payload string, payload_digest string")
 
 

@@ -26,8 +26,9 @@ LONGEST_RUN = 16
 # Distinct runs whose probabilities a task keeps; beyond it the store starts anew.
 KEPT_RUNS = 500_000
 UNKNOWN = "und"
-# Documents whose best language scores less are no text in any language known.
-LEAST_SCORE = 0.3
+# Labelled documents of each language whose scores set the least score of its texts; languages with fewer than FEW_DOCS get none.
+SCORED_DOCS = 2000
+FEW_DOCS = 40
 # Ids that may be sent to every task; beyond it, documents meet them by a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -138,18 +139,25 @@ class ByteNetwork:
         return loss
 
 
-def sample_runs(docs: DataFrame, label: str = "lang", key: str = "doc_id", text: str = "text",
-                sample_docs: int = SAMPLE_DOCS) -> tuple[list[bytes], list[str]]:
-    """Runs of letters with their documents' labels, from a bounded sample of labelled documents."""
+def _some_labelled(docs: DataFrame, label: str, key: str, text: str, sample_docs: int) -> DataFrame | None:
+    """``(label, text)`` of about ``sample_docs`` documents of each language; None if none has a label."""
     rows = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(
         F.col(label).cast("string").alias("label"), F.col(text).alias("text"), F.xxhash64(F.col(key)).alias("pick"))
     counts = rows.groupBy("label").count().collect()  # a row for each language
     if not counts:
-        return [], []
+        return None
     share = F.lit(0.0)
     for row in counts:
         share = F.when(F.col("label") == row["label"], min(1.0, sample_docs / row["count"])).otherwise(share)
-    some = rows.where(F.abs(F.col("pick") % 1_000_000) < share * 1_000_000).select("label", "text")
+    return rows.where(F.abs(F.col("pick") % 1_000_000) < share * 1_000_000).select("label", "text")
+
+
+def sample_runs(docs: DataFrame, label: str = "lang", key: str = "doc_id", text: str = "text",
+                sample_docs: int = SAMPLE_DOCS) -> tuple[list[bytes], list[str]]:
+    """Runs of letters with their documents' labels, from a bounded sample of labelled documents."""
+    some = _some_labelled(docs, label, key, text, sample_docs)
+    if some is None:
+        return [], []
 
     def make(batch: pa.RecordBatch, block: Block) -> dict:
         data, starts, ends, row = letter_runs(block)
@@ -233,20 +241,40 @@ def identify(docs: DataFrame, network: ByteNetwork | None, key: str = "doc_id",
     return map_texts(rows, make, f"{key} {kind}, lang_pred string, score double")
 
 
-def recognised(docs: DataFrame, network: ByteNetwork | None, key: str = "doc_id", text: str = "text",
-               least_score: float = LEAST_SCORE) -> DataFrame:
-    """The documents with all their columns, but for those without a language or with a score below the least.
+def train_with_limits(docs: DataFrame, label: str = "lang", key: str = "doc_id", text: str = "text") -> tuple[ByteNetwork | None, dict[str, float]]:
+    """A network for all languages in ``label``, and the least score of texts in each.
+
+    The least scores come from labelled documents that the network didn't learn from and that it labels right: one in a
+    thousand scores less. They are set a tenth lower, as a sample doesn't show the rarest texts. A language
+    with few documents is learned from all of them and has no least score.
+    """
+    counts = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull()).groupBy(F.col(label).cast("string").alias("label")).count()
+    many = [row["label"] for row in counts.where(F.col("count") >= FEW_DOCS).collect()]  # a row for each language
+    apart = held_out(key) & F.coalesce(F.col(label).cast("string").isin(many), F.lit(False))
+    network = train_network(docs.where(~apart), label, key, text)
+    some = _some_labelled(docs.where(apart), label, key, text, SCORED_DOCS)
+    if network is None or some is None:
+        return network, {}
+    right = identify(some, network, "label").where("lang_pred = label")
+    rows = right.groupBy("label").agg(F.percentile_approx("score", 0.001).alias("least")).collect()
+    return network, {row["label"]: 0.9 * row["least"] for row in rows}
+
+
+def recognised(docs: DataFrame, network: ByteNetwork | None, least_scores: dict[str, float], key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents with all their columns, but for those without a language or with less than its least score.
 
     Rows that share an id go together; a document without an id stays.
     """
     found = identify(docs, network, key, text)
-    rejected = stored(found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score)).select(F.col(key).alias("_rejected")), "rejected")
+    limits = F.create_map(*(F.lit(x) for pair in ({UNKNOWN: 0.0} | least_scores).items() for x in pair))
+    low = F.col("score") < F.coalesce(F.try_element_at(limits, F.col("lang_pred")), F.lit(0.0))
+    rejected = stored(found.where((F.col("lang_pred") == UNKNOWN) | low).select(F.col(key).alias("_rejected")), "rejected")
     few = rejected.count() <= BROADCAST_IDS
     return docs.join(F.broadcast(rejected) if few else rejected, F.col(key) == F.col("_rejected"), "left_anti")
 
 
 def held_out(key: str = "doc_id") -> F.Column:
-    """A quarter of the documents, by a checksum of their id, that no network learns from."""
+    """A quarter of the documents, by a checksum of their id, kept apart to test what a network learned."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators import (
-    analytics, deliveries, dimensions, entities, fact, models, monitoring, patients, quality,
+    analytics, deliveries, dimensions, entities, fact, features, labs, models, monitoring, patients, quality,
 )
 from starload.operators.joins import hot_keys
 from starload.plans import refresh
+from starload.plans.file_warehouse import FileWarehouse
 from starload.plans.warehouse import Warehouse
 from starload.sources import landing
 from starload.sources.feeds import read_table, with_arrival
@@ -103,6 +104,30 @@ def backfill_fact_range(spark: SparkSession, folder: str, from_day: str = "2024-
     return refresh.backfill_fact_range(tests, pats, table or scratch_path(spark, "fact-by-day"), from_day, to_day)
 
 
+def _file_warehouse(spark: SparkSession, folder: str) -> FileWarehouse:
+    """A new warehouse that holds the staged feeds of ``folder``."""
+    wh = FileWarehouse(spark, scratch_path(spark, "file-warehouse"))
+    wh.add_files(*_feeds(spark, folder))
+    return wh
+
+
+def hourly_warehouse_run(spark: SparkSession, folder: str, warehouse: FileWarehouse | None = None) -> DataFrame:
+    """Load the raw files in ``landing_lines`` into ``warehouse``; returns the fact rows that they add.
+
+    Without a warehouse, a new one is first filled with the staged feeds.
+    """
+    return (warehouse or _file_warehouse(spark, folder)).load_landing_files(_landing(spark, folder))
+
+
+def apply_corrected_files(spark: SparkSession, folder: str, warehouse: FileWarehouse | None = None) -> DataFrame:
+    """Replace the tests of the files in ``test_resends`` by their latest delivery; returns what changed.
+
+    Without a warehouse, a new one is first filled with the staged feeds.
+    """
+    wh = warehouse or _file_warehouse(spark, folder)
+    return wh.correct_files(read_table(spark, folder, "test_resends"))
+
+
 # ---- screening -----------------------------------------------------------------------
 
 def patient_red_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,10 +291,14 @@ def patient_latest(spark: SparkSession, folder: str, table: str | None = None) -
     return patients.update_current(_current_patients(spark, folder), table or scratch_path(spark, "patients"))
 
 
-def patient_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+def patient_history_scd2(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge the patient feed into the table ``patient_history`` of ``warehouse``, by default a new one.
+
+    Returns all versions of all patients.
+    """
     _, pats = _feeds(spark, folder)
-    ff = read_table(spark, folder, "feed_files")
-    return patients.patient_history(with_arrival(pats, ff))
+    rows = with_arrival(pats, read_table(spark, folder, "feed_files"))
+    return refresh.update_history(warehouse or _warehouse(spark, "history"), rows).drop("seen")
 
 
 def fact_with_current_patient(spark: SparkSession, folder: str) -> DataFrame:
@@ -476,6 +505,11 @@ def vital_outliers_by_lab(spark: SparkSession, folder: str, z_limit: float = 4.0
     return analytics.vital_outliers_by_lab(tests, z_limit)
 
 
+def lab_bias(spark: SparkSession, folder: str) -> DataFrame:
+    tests, _ = _feeds(spark, folder)
+    return labs.lab_bias(tests)
+
+
 # ---- patient matching and models -------------------------------------------------------
 
 def patient_entity_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -499,3 +533,10 @@ def cardio_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 def patient_vitals_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
     tests, _ = _feeds(spark, folder)
     return models.patient_vitals_clusters(tests, _current_patients(spark, folder), k)
+
+
+def training_features_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the training table: labelled tests with what was known when they arrived; returns its rows."""
+    tests, pats = _feeds(spark, folder)
+    files = read_table(spark, folder, "feed_files")
+    return stored(features.training_features(with_arrival(tests, files), with_arrival(pats, files)), "training-features")

@@ -64,29 +64,50 @@ def update_current(updates: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def patient_history(patients_with_arrival: DataFrame) -> DataFrame:
-    """Validity intervals of each patient's attributes: one row per version.
+def _one_row_per_file(rows: DataFrame) -> DataFrame:
+    """One row per (id, file) as in patient_latest, with the file's earliest arrival."""
+    best = rows.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("_id"), F.col("src_file").alias("_sf")).agg(
+        F.max(_version_order_struct()).alias("b"), F.min("arrived_at").alias("_first"))
+    return best.select(*[F.col(f"b.{c}").alias(c) for c in FEED_COLUMNS], F.col("_first").alias("arrived_at"))
 
-    One row is kept per (id, file), as in patient_latest; consecutive rows of one id
-    with equal attributes (NULL equal to NULL) continue the same version.
-    """
-    rows = patients_with_arrival.where(F.col("id").isNotNull())
-    per_file = rows.groupBy(F.col("id").alias("_id"), F.col("src_file").alias("_sf")).agg(
-        F.max(_version_order_struct()).alias("b")
-    ).select(*[F.col(f"b.{c}").alias(c) for c in FEED_COLUMNS + ["arrived_at"]])
+
+def _intervals(per_file: DataFrame) -> DataFrame:
+    """One row per version of an id with its validity and ``seen``, the files that held it and their arrivals."""
     w = Window.partitionBy("id").orderBy(F.col("arrived_at").asc_nulls_first(), "src_file")
     attrs = F.struct(*[F.col(c) for c in ATTRIBUTES])
     prev_attrs = F.lag(attrs).over(w)
-    marked = per_file.withColumn(
-        "_new", F.when(prev_attrs.isNull(), True).otherwise(~attrs.eqNullSafe(prev_attrs))
-    )
-    versions = marked.where("_new")
-    w2 = Window.partitionBy("id").orderBy(F.col("arrived_at").asc_nulls_first(), "src_file")
+    marked = per_file.withColumn("_new", F.when(prev_attrs.isNull() | ~attrs.eqNullSafe(prev_attrs), 1).otherwise(0))
+    file = F.struct("arrived_at", "src_file")
+    versions = marked.withColumn("_version", F.sum("_new").over(w)).groupBy("id", "_version").agg(
+        F.first(attrs).alias("_a"), F.sort_array(F.collect_list(file)).alias("seen"))
+    following = F.lead(F.col("seen")[0]["arrived_at"]).over(Window.partitionBy("id").orderBy("_version"))
     return versions.select(
-        "id", *ATTRIBUTES,
-        F.col("arrived_at").alias("valid_from"),
-        F.lead("arrived_at").over(w2).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+        "id", *[F.col(f"_a.{c}").alias(c) for c in ATTRIBUTES],
+        F.col("seen")[0]["arrived_at"].alias("valid_from"), following.alias("valid_to"),
+        following.isNull().alias("is_current"), "seen",
+    )
+
+
+def patient_history(patients_with_arrival: DataFrame) -> DataFrame:
+    """Validity intervals of each patient's attributes: one row per version.
+
+    One row is kept per (id, file), as in patient_latest; consecutive rows of one id
+    with equal attributes (NULL equal to NULL) continue the same version. ``seen`` lists each version's files.
+    """
+    return _intervals(_one_row_per_file(patients_with_arrival))
+
+
+def merge_history(history: DataFrame, patients_with_arrival: DataFrame) -> DataFrame:
+    """``history`` (shaped like patient_history) with newly arrived patient rows merged in.
+
+    Only the patients named in the new rows are worked out again. A late file may split a version in two, as
+    ``seen`` tells which files held it before and after. Files may come in any order and more than once.
+    """
+    rows = patients_with_arrival.where(F.col("id").isNotNull()).select(*FEED_COLUMNS, "arrived_at")
+    named = rows.select("id").distinct()
+    known = history.join(named, "id", "left_semi").withColumn("file", F.explode("seen")).select(
+        *PATIENT_COLUMNS, "file.src_file", "file.arrived_at")
+    return history.join(named, "id", "left_anti").unionByName(patient_history(known.unionByName(rows)))
 
 
 def fact_with_current_patient(tests: DataFrame, current: DataFrame) -> DataFrame:

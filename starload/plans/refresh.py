@@ -16,8 +16,9 @@ from starload.functions.guards import require_not_null
 from starload.operators.dimensions import dim_doctor, dim_laboratory, dim_patient
 from starload.operators.fact import fact_join, number_rows
 from starload.operators.monitoring import red_list, totals_from_fact
+from starload.operators.patients import merge_history, patient_history
 from starload.plans.warehouse import Warehouse
-from starload.schemas import BLOODTEST, PATIENT_COLUMNS, TEST_COLUMNS
+from starload.schemas import BLOODTEST, PATIENT_COLUMNS, PATIENT_HISTORY, TEST_COLUMNS
 from starload.session import scratch_path, stored
 
 
@@ -58,6 +59,17 @@ def refresh_warehouse(wh: Warehouse, tests: DataFrame, patients: DataFrame,
     return red_list(totals_from_fact(wh.table("bloodtest")), limit, threshold)
 
 
+def update_history(wh: Warehouse, patients_with_arrival: DataFrame) -> DataFrame:
+    """Merge newly arrived patient rows into the table of patient versions; returns the table."""
+    if wh.exists(PATIENT_HISTORY.name):
+        rows = merge_history(wh.table(PATIENT_HISTORY.name), patients_with_arrival)
+    else:
+        wh.create(PATIENT_HISTORY)
+        rows = patient_history(patients_with_arrival)
+    wh.replace(PATIENT_HISTORY.name, rows)
+    return wh.table(PATIENT_HISTORY.name)
+
+
 def write_bucketed_staging(spark: SparkSession, tests: DataFrame, patients: DataFrame,
                            database: str, location: str, buckets: int) -> DataFrame:
     """Store both staging tables bucketed by patient key and sorted as declared.

@@ -1,10 +1,9 @@
 """The six warehouse tables as Parquet catalog tables, and their load modes.
 
 Loads never rely on Spark enforcing constraints: NOT NULL columns and string widths
-are checked by expressions that fail the job computing the rows. A replace first
-writes the validated rows to a scratch folder and only then overwrites the table from
-that copy, so bad input cannot empty a table (a crash during the final copy still can;
-Parquet tables have no transactions).
+are checked by expressions that fail the job computing the rows. Each table has two folders
+that it uses in turn. A replace writes the new rows to the idle one and then points the table to
+it, so neither bad input nor a crash can leave the table without its old or its new rows.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 
 from starload.functions.guards import conform, require_not_null
 from starload.schemas import TABLES_BY_NAME, WAREHOUSE_TABLES, TableSpec
-from starload.session import scratch_path
 
 
 class Warehouse:
@@ -36,16 +34,36 @@ class Warehouse:
     def spec(self, name: str) -> TableSpec:
         return TABLES_BY_NAME[name]
 
-    def create(self, spec: TableSpec) -> None:
+    def create(self, spec: TableSpec, name: str | None = None, folder: str | None = None) -> None:
+        """Create the table, empty; under another ``name`` or over the files in ``folder`` if given."""
         layout = ""
         if self.buckets and spec.bucket_column:
             layout = (
                 f" CLUSTERED BY (`{spec.bucket_column}`) SORTED BY (`{spec.sort_column}`)"
                 f" INTO {self.buckets} BUCKETS"
             )
-        self.spark.sql(f"CREATE TABLE {self.qualified(spec.name)} ({spec.ddl()}) USING parquet{layout}")
+        if folder:
+            layout += f" LOCATION '{folder}'"
+        self.spark.sql(f"CREATE TABLE {self.qualified(name or spec.name)} ({spec.ddl()}) USING parquet{layout}")
+
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(name))
+
+    def _folders(self, name: str) -> tuple[str, str]:
+        """The folder that holds the table's rows, and the idle one for the next replace."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
+        current = details.where("col_name = 'Location'").first()["data_type"].rstrip("/")
+        own, other = f"{self.location}/{name}", f"{self.location}/{name}-other"
+        return (other, own) if current.endswith("-other") else (own, other)
+
+    def _point_to(self, name: str, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{folder}'")
 
     def drop(self, name: str) -> None:
+        """Drop the table if there is one, with the rows in both of its folders."""
+        if self.exists(name) and self._folders(name)[0].endswith("-other"):
+            self.spark.sql(f"TRUNCATE TABLE {self.qualified(name)}")
+            self._point_to(name, self._folders(name)[1])
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
     def reset(self) -> None:
@@ -77,11 +95,14 @@ class Warehouse:
         self._write_input(name, rows).write.insertInto(self.qualified(name))
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Leave exactly these rows; bad input keeps the old rows."""
-        path = scratch_path(self.spark, f"replace-{name}")
-        self.validated(name, df).write.parquet(path)
-        copy = self.spark.read.parquet(path)
-        self._write_input(name, copy).write.insertInto(self.qualified(name), overwrite=True)
+        """Leave exactly these rows, which may come from the table itself; a failed load keeps the old rows."""
+        _, idle = self._folders(name)
+        new = f"{name}_new"
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(new)}")
+        self.create(self.spec(name), new, idle)
+        self._write_input(name, self.validated(name, df)).write.insertInto(self.qualified(new), overwrite=True)
+        self.spark.sql(f"DROP TABLE {self.qualified(new)}")
+        self._point_to(name, idle)
 
     def load(self, name: str, df: DataFrame, mode: str = "append") -> None:
         if mode == "append":

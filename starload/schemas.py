@@ -77,7 +77,7 @@ class TableSpec:
             if f.name in self.widths:
                 sql_type = f"VARCHAR({self.widths[f.name]})"
             else:
-                sql_type = f.dataType.simpleString().upper()
+                sql_type = f.dataType.simpleString()
             parts.append(f"`{f.name}` {sql_type}")
         return ", ".join(parts)
 
@@ -109,8 +109,18 @@ LABORATORY = TableSpec(
     required=("lab_id",), key="lab_id",
 )
 
+# Versions of patient records; ``seen`` holds the files that a version came in.
+PATIENT_HISTORY = TableSpec("patient_history", T.StructType(
+    struct_of(PATIENT_COLUMNS, PATIENT_TYPES).fields + [
+        T.StructField("valid_from", T.TimestampType()), T.StructField("valid_to", T.TimestampType()),
+        T.StructField("is_current", T.BooleanType()),
+        T.StructField("seen", T.ArrayType(T.StructType([
+            T.StructField("arrived_at", T.TimestampType()), T.StructField("src_file", STRING)]))),
+    ]))
+
+# The tables that a full refresh resets; the history outlives it.
 WAREHOUSE_TABLES = [STAGING_LOGS, STAGING_PATIENT, BLOODTEST, PATIENT, DOCTOR, LABORATORY]
-TABLES_BY_NAME = {t.name: t for t in WAREHOUSE_TABLES}
+TABLES_BY_NAME = {t.name: t for t in [*WAREHOUSE_TABLES, PATIENT_HISTORY]}
 
 # Raw landing files: one row per line of a JSON Lines file, read with this fixed schema.
 LANDING_LINES = T.StructType([

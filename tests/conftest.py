@@ -15,7 +15,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-FEED_TABLES = ["test_feed", "patient_feed", "feed_files", "landing_lines", "quality_rules"]
+FEED_TABLES = ["test_feed", "patient_feed", "feed_files", "landing_lines", "quality_rules", "test_resends"]
 
 
 @pytest.fixture(scope="session")

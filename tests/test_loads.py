@@ -73,6 +73,28 @@ def test_replace_keeps_old_rows_if_the_new_ones_are_bad(spark, warehouse):
     assert [r.doc_id for r in warehouse.table("doctor").collect()] == [3]
 
 
+def test_a_replace_that_breaks_off_keeps_the_old_rows(spark, warehouse, monkeypatch):
+    schema = "doc_id short, doc_name string, clinic string"
+    ids = lambda: sorted(r.doc_id for r in warehouse.table("doctor").collect())
+    warehouse.load("doctor", spark.createDataFrame([(1, "A", "X")], schema))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(Warehouse, "_point_to", stop)
+        with pytest.raises(RuntimeError):
+            warehouse.load("doctor", spark.createDataFrame([(2, "B", "X")], schema), "replace")
+    assert ids() == [1]
+    for n in (3, 4, 5):  # each folder is used again
+        warehouse.replace("doctor", warehouse.table("doctor").union(spark.createDataFrame([(n, "C", "Y")], schema)))
+    assert ids() == [1, 3, 4, 5]
+    warehouse.load("doctor", spark.createDataFrame([(6, "D", "Y")], schema))
+    assert ids() == [1, 3, 4, 5, 6]
+    warehouse.reset()
+    assert ids() == []
+
+
 def test_backfill_empties_days_without_rows_and_leaves_others(spark, tmp_path):
     path = str(tmp_path / "fact")
     patients = spark.createDataFrame([(1, 5)], "id long, doc_id short")

@@ -1,6 +1,7 @@
 """Runnable jobs over text tables: each takes a Spark session and the folder holding the tables.
 
-``documents`` has doc_id, text, lang, source and n_chars; ``pages`` has page_id, url and html.
+``documents`` has doc_id, text, lang, source and n_chars; ``pages`` has page_id, url and html;
+``conversations`` has conv_id, turn, role and text.
 Jobs on tokens read the rank file ``byte_bpe_50k.tiktoken`` in the folder that the
 environment variable TOKENIZER_DIR names.
 """
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm import (
-    archives, byte_pairs, fingerprints, languages, lines, mixing, near_copies, passages, quality, surrogates,
+    archives, byte_pairs, conversation_trie, fingerprints, languages, lines, mixing, near_copies, passages, quality,
+    simhash, spelling, surrogates,
 )
 from starload.sources.feeds import read_table
 
@@ -71,3 +73,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint next to those of an edited text and of the next document."""
     return fingerprints.edit_likeness(read_table(spark, folder, "documents"))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of documents with nearly the same one."""
+    return simhash.near_copies(read_table(spark, folder, "documents"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct beginning of the conversations, each rebuilt on the first turns of its group of 20."""
+    return conversation_trie.prefix_trie(read_table(spark, folder, "conversations"))
+
+
+def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frequent word of the documents with its neighbours and the form that it is a variant of."""
+    return spelling.spelling_variants(read_table(spark, folder, "documents"))

@@ -14,11 +14,11 @@ from __future__ import annotations
 
 import base64
 import heapq
-import unicodedata
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,12 +49,12 @@ TRANSITIONS = {
 
 @lru_cache(1)
 def _classes() -> np.ndarray:
-    """The class of every code point."""
+    """The class of every code point, by the Unicode tables of the ``regex`` package, which are newer than Python's."""
     table = np.full(0x110000, OTHER, np.uint8)
-    for code in range(0x110000):
-        kind = unicodedata.category(chr(code))[0]
-        if kind in "LN":
-            table[code] = LETTER if kind == "L" else NUMBER
+    every = "".join(map(chr, range(0x110000)))
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+        for run in regex.finditer(pattern, every):
+            table[run.start() : run.end()] = kind
     table[WHITE_SPACE] = WHITE
     table[0x20] = SPACE
     return table
@@ -349,12 +349,20 @@ def decode_tokens(encoded: DataFrame, rank_file: str, keep_tokens: bool = False)
 def round_trip(docs: DataFrame, rank_file: str, keep_tokens: bool = False) -> DataFrame:
     """Encode and decode every text: token count, and digests of the ids and of the decoded bytes.
 
-    ``keep_tokens`` adds the token ids themselves.
+    ``keep_tokens`` adds the token ids themselves. Both ways are gone in one step, so that a task needs the rank
+    tables once.
     """
-    encoded = encode_texts(docs, rank_file).withColumns({
-        "n_tokens": F.size("token_ids").cast("long"),
-        "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
-    })
-    tokens = ["token_ids"] if keep_tokens else []
-    return decode_tokens(encoded, rank_file, keep_tokens).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), *tokens)
+    name = _share(docs, rank_file)
+
+    def make(rows: pa.RecordBatch, block: Block) -> dict:
+        ranks = _ranks(name)
+        tokens, place, bounds = ranks.encode(block)
+        decoded = [ranks.decode(tokens[a:b], place[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+        return {"doc_id": rows.column("doc_id"), "token_ids": lists(tokens, bounds, pa.int32()), "decoded": pa.array(decoded, pa.binary())}
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    coded = map_texts(docs.select("doc_id", "text"), make, f"doc_id {kind}, token_ids array<int>, decoded binary")
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return coded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), *(["token_ids"] if keep_tokens else []))

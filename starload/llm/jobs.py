@@ -9,6 +9,7 @@ environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,8 +57,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def private_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with surrogates for personal data; SURROGATE_KEY holds the secret key."""
-    return surrogates.replace_personal_data(read_table(spark, folder, "documents"), os.environ.get("SURROGATE_KEY", "starload"))
+    """Every document with surrogates for personal data.
+
+    SURROGATE_KEY holds the secret key. Without it a random one is drawn, so that two runs give different surrogates.
+    """
+    secret = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+    return surrogates.replace_personal_data(read_table(spark, folder, "documents"), secret)
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,9 +28,9 @@ SAME_LENGTH_DRAWS = 3
 
 MALE_TITLES = "Mr|Mister|Herr|Señor|Monsieur|господин|Господин|κύριος|Κύριος"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Señora|Madame|Mme|госпожа|Госпожа|κυρία|Κυρία"
-TITLE = rf"(?:{MALE_TITLES}|{FEMALE_TITLES})\.?(?: (?:Dr|Prof)\.?)* "
+TITLE = rf"(?:{MALE_TITLES}|{FEMALE_TITLES})\.?(?: (?:Dr|Prof)\.?){{0,9}} "
 WORD = r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]+"
-BEFORE_WORD = r"(?:(?:van|von|vom|zu|zur|de|der|den|del|della|di|da|dos|la|le|du|ter|ten|bin|al) |\p{Lu}\. ?)*"
+BEFORE_WORD = r"(?:(?:van|von|vom|zu|zur|de|der|den|del|della|di|da|dos|la|le|du|ter|ten|bin|al) |\p{Lu}\. ?)*+"
 # A word or initial of a name with what stands between it and the one before.
 NAME_PART = rf"\P{{Lu}}*(?:{WORD}|\p{{Lu}})"
 ALONE = rf"(?<![\p{{L}}\p{{M}}]){WORD}"
@@ -51,14 +51,16 @@ PHONES = [
     r"(?:8[ -])?[2-9]\d{1,2}[ -]\d{3}(?:[ -]\d{2}){2}",
     r"[6-9]\d{2}(?:(?: \d{2}){3}|[ -]\d{3}[ -](?!000)\d{3})",
 ]
+# Java's matcher calls itself for each repeat of a group, unless the repeats are possessive (*+), which need no way back.
+# Addresses have up to 64 characters before the @ and 127 labels after it, so that long runs of letters take linear time.
 PATTERNS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,126}\.[A-Za-z]{2,63}",
     "key": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
     "secret": r"(?i:\b(?:password|passwd|pwd|secret|token|api_?key)\b\"?\s{0,3}[=:]\s{0,3}[\"']?)(?=[/+_-]*[0-9A-Za-z])[0-9A-Za-z/+_-]{8,}",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "card": r"(?<!\d)(?:\d{4}[ -]){3}\d{4}(?!\d)|(?<!\d)\d{13,19}(?!\d)",
     "phone": rf"(?=[+(\d])(?<!\w)(?<!\d[.,/-])(?:{'|'.join(PHONES)})(?!\d)",
-    "name": rf"\b{TITLE}{BEFORE_WORD}{WORD}(?:[ -]{BEFORE_WORD}{WORD})*",
+    "name": rf"\b{TITLE}{BEFORE_WORD}{WORD}(?:[ -]{BEFORE_WORD}{WORD})*+",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # What stands before the value itself and stays: a secret's label, a name's title, a country code or the digit dialled before an area code.

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from starload.operators import (
     analytics, deliveries, dimensions, entities, fact, features, labs, models, monitoring, patients, quality,
+    records, similar, star,
 )
-from starload.operators.joins import hot_keys
 from starload.plans import refresh
 from starload.plans.file_warehouse import FileWarehouse
 from starload.plans.warehouse import Warehouse
@@ -154,12 +154,7 @@ def red_list_first_flagged(spark: SparkSession, folder: str) -> DataFrame:
 # ---- the fact join -------------------------------------------------------------------
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
-    from starload.operators.star import star_join as build
-
-    tests, pats = _feeds(spark, folder)
-    hot = hot_keys(tests, "patient_id")
-    return build(fact.fact_join(tests, pats, hot=hot), dimensions.dim_patient(pats),
-                 dimensions.dim_doctor(pats), dimensions.dim_laboratory(tests), hot)
+    return star.star_join(*_feeds(spark, folder))
 
 
 def orphan_tests(spark: SparkSession, folder: str) -> DataFrame:
@@ -505,6 +500,26 @@ def vital_outliers_by_lab(spark: SparkSession, folder: str, z_limit: float = 4.0
     return analytics.vital_outliers_by_lab(tests, z_limit)
 
 
+def clean_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean table of tests for analysts; returns its rows."""
+    tests, _ = _feeds(spark, folder)
+    return stored(records.clean_tests(tests, _current_patients(spark, folder)), "clean-tests")
+
+
+def warehouse_as_of(spark: SparkSession, folder: str, as_of: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Write the tests and patient attributes that were known at the UTC time ``as_of``; returns them."""
+    tests, pats = _feeds(spark, folder)
+    files = read_table(spark, folder, "feed_files")
+    resends = read_table(spark, folder, "test_resends")
+    known = records.as_of(with_arrival(tests, files), resends, with_arrival(pats, files), as_of)
+    return stored(known, "snapshot")
+
+
+def cardio_free_survival(spark: SparkSession, folder: str) -> DataFrame:
+    tests, _ = _feeds(spark, folder)
+    return analytics.cardio_free_survival(tests)
+
+
 def lab_bias(spark: SparkSession, folder: str) -> DataFrame:
     tests, _ = _feeds(spark, folder)
     return labs.lab_bias(tests)
@@ -524,6 +539,12 @@ def fuzzy_patient_matches(spark: SparkSession, folder: str) -> DataFrame:
     return entities.fuzzy_matches(pats)
 
 
+def similar_patients(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` most similar patients of every patient with all kinds of readings."""
+    tests, _ = _feeds(spark, folder)
+    return similar.similar_patients(tests, _current_patients(spark, folder), k)
+
+
 def cardio_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train the cardiovascular risk model, save it and score the held-out tests."""
     model_path = scratch_path(spark, "cardio-model")

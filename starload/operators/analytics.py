@@ -8,12 +8,11 @@ task. Grand totals are scalar subqueries, planned once, instead of joins.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.dates import TEST_DAY_SQL, month_start, test_day
+from starload.operators.joins import frequent_values
 
 
 def _dated(tests: DataFrame) -> DataFrame:
@@ -220,48 +219,42 @@ def stratified_sample_tests(tests: DataFrame, fraction: float = 0.01, seed: int
     return tests.where(F.pmod(draw, F.lit(1 << 40)) < int(fraction * (1 << 40)))
 
 
-def heavy_hitter_summaries(counters: int):
-    """A mapInPandas function: a Misra-Gries summary of ``patient_id`` per task.
+def approx_heavy_patients(tests: DataFrame, support: float = 0.01) -> DataFrame:
+    """Patient ids holding at least ``support`` of all rows, with an estimate of their row count.
 
-    Exact counts of a batch are merged into the running summary, which keeps only its
-    ``counters`` largest entries after subtracting the next largest count; each id's
-    count is then under by at most (rows seen) / (counters + 1).
+    The ids come from one pass with a sketch that Spark merges over all tasks. None is missed, and an estimate is
+    at most 1 / 4000 of all rows too high.
     """
-    import pandas as pd
-
-    def summarize(batches):
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            ids = batch["patient_id"].dropna().astype("int64")
-            if ids.empty:
-                continue
-            counts = ids.value_counts()
-            summary = counts.add(summary, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                top = summary.nlargest(counters + 1)
-                cut = int(top.iloc[-1])
-                summary = (top.iloc[:-1] - cut)
-                summary = summary[summary > 0]
-        if len(summary):
-            yield pd.DataFrame({"patient_id": summary.index.astype("int64"), "c": summary.values.astype("int64")})
-
-    return summarize
-
-
-def approx_heavy_patients(tests: DataFrame, support: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Patient ids holding at least ``support`` of all rows, from mergeable Misra-Gries summaries.
-
-    Each task reduces its rows to a few thousand counters; the summaries are summed
-    per id (a tiny shuffle) and an id is kept when its estimate reaches
-    (support - error / 2) of all rows. Estimates are never above the true count and
-    at most error / 2 of all rows below it.
+    found, _ = frequent_values(tests, "patient_id", support)
+    return tests.sparkSession.createDataFrame(found, "patient_id long, approx_tests long")
+
+
+def cardio_free_survival(tests: DataFrame) -> DataFrame:
+    """How long patients stay free of the cardiovascular flag after their first test, by cholesterol at that test.
+
+    Kaplan-Meier estimate per cholesterol code and day of follow-up with an event. Patients with the flag on their
+    first day are left out; those without a later flag are followed to their last test. Each patient
+    becomes one row in one aggregate, and the running figures are windows over at most one row per day.
     """
-    counters = int(math.ceil(2.0 / error))
-    rows = tests.where(F.col("patient_id").isNotNull()).select("patient_id")
-    n = rows.select(F.count(F.lit(1))).scalar()
-    summaries = rows.mapInPandas(heavy_hitter_summaries(counters), "patient_id long, c long")
-    merged = summaries.groupBy("patient_id").agg(F.sum("c").cast("long").alias("approx_tests"))
-    return merged.where(F.col("approx_tests") >= (support - error / 2.0) * n)
+    rows = tests.where("patient_id is not null and cardio in (0, 1)").withColumn("day", test_day("date")).where("day is not null")
+    # Of the first day the greatest valid code comes first.
+    start = F.struct("day", (-F.when(F.col("cholesterol").isin(1, 2, 3), F.col("cholesterol")).otherwise(0)).alias("code"))
+    patients = rows.groupBy("patient_id").agg(
+        F.min(start).alias("s"), F.min(F.when(F.col("cardio") == 1, F.col("day"))).alias("event"), F.max("day").alias("last"),
+    ).where("event is null or event > s.day")
+    ends = patients.select(
+        F.when(F.col("s.code") < 0, -F.col("s.code")).cast("short").alias("cholesterol"),
+        F.datediff(F.coalesce("event", "last"), "s.day").alias("days"), F.col("event").isNotNull().alias("event"),
+    ).groupBy("cholesterol", "days").agg(F.count("*").alias("n"), F.count_if("event").alias("events"))
+    group = Window.partitionBy("cholesterol")
+    longer = group.orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, 0)
+    until = group.orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    at_risk, events = F.col("at_risk"), F.col("events")
+    steps = ends.withColumn("at_risk", F.sum("n").over(longer)).where("events > 0")
+    curve = steps.withColumn("survival", F.product(1 - events / at_risk).over(until)).withColumn(
+        "spread", F.sum(events / F.nullif(at_risk * (at_risk - events), F.lit(0))).over(until))
+    return curve.select("cholesterol", "days", "at_risk", "events", "survival",
+                        F.when(F.col("survival") > 0, F.col("survival") * F.sqrt("spread")).alias("std_error"))
 
 
 def vital_outliers_by_lab(tests: DataFrame, z_limit: float = 4.0) -> DataFrame:
@@ -407,3 +400,21 @@ m AS (
 )
 SELECT * FROM m WHERE n_tests > baseline_mean + 3 * baseline_sd AND n_tests > baseline_mean
 """
+
+CARDIO_FREE_SURVIVAL_SQL = f"""
+WITH t AS (SELECT patient_id, cholesterol, cardio, {TEST_DAY_SQL} AS day FROM test_feed
+           WHERE patient_id IS NOT NULL AND cardio IN (0, 1)),
+first AS (SELECT patient_id, MIN(day) AS day, MAX(day) AS last, MIN(day) FILTER (WHERE cardio = 1) AS event
+          FROM t WHERE day IS NOT NULL GROUP BY patient_id),
+f AS (SELECT (SELECT MAX(t.cholesterol) FROM t WHERE t.patient_id = first.patient_id AND t.day = first.day
+              AND t.cholesterol IN (1, 2, 3)) AS cholesterol,
+             CAST(COALESCE(event, last) - day AS INTEGER) AS days, event IS NOT NULL AS event
+      FROM first WHERE event IS NULL OR event > day),
+steps AS (SELECT cholesterol, days, COUNT(*) AS events,
+                 (SELECT COUNT(*) FROM f g WHERE g.cholesterol IS NOT DISTINCT FROM f.cholesterol AND g.days >= f.days) AS at_risk
+          FROM f WHERE event GROUP BY ALL),
+curve AS (SELECT *, PRODUCT(1 - events / at_risk) OVER w AS survival,
+                 SUM(events / NULLIF(at_risk * (at_risk - events), 0)) OVER w AS spread
+          FROM steps WINDOW w AS (PARTITION BY cholesterol ORDER BY days))
+SELECT cholesterol, days, at_risk, events, survival, CASE WHEN survival > 0 THEN survival * SQRT(spread) END AS std_error FROM curve
+"""

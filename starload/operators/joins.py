@@ -2,7 +2,7 @@
 
 One key (a control-sample patient, a busy laboratory) can hold a large share of a
 feed. A plain shuffle join sends all its rows to one task. Here the hot keys are
-found first with a partial-aggregated count, their large-side rows get a salt taken
+found first by one pass with a sketch of bounded size, their large-side rows get a salt taken
 from a hash of the row, and the few matching small-side rows are copied once per
 salt. Keys that are not hot keep salt 0, so the small side barely grows.
 """
@@ -15,21 +15,25 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
-    """Key values holding at least ``share`` of the non-NULL rows of ``df``.
+# Values that the sketch of frequent values tracks; its counts are too high by at most a 4000th of all rows.
+TRACKED = 10_000
+
+
+def frequent_values(df: DataFrame, column: str, share: float) -> tuple[list, int]:
+    """Values of ``column`` that hold at least ``share`` of its non-NULL rows with their counts, and the number of these rows.
 
-    At most ``1 / share`` values qualify, so the list fetched to the driver is bounded
-    whatever the data size.
+    One pass with a sketch: no value is missed, counts may be up to 1 / 4000 of the rows too high.
     """
     if not 0 < share <= 1:
         raise ValueError("share must be in (0, 1]")
-    keyed = df.select(key).where(F.col(key).isNotNull())
-    counts = keyed.groupBy(key).count()
-    total = keyed.count()
-    if total == 0:
-        return []
-    limit = share * total
-    return [r[0] for r in counts.where(F.col("count") >= F.lit(limit)).select(key).collect()]
+    top = F.expr(f"approx_top_k(`{column}`, {min(TRACKED, int(2 / share) + 1)}, {TRACKED})")
+    found, total = df.where(F.col(column).isNotNull()).agg(top, F.count("*")).first()
+    return [(row["item"], row["count"]) for row in found or [] if row["count"] >= share * total], total
+
+
+def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
+    """Key values holding at least ``share`` of the non-NULL rows of ``df``, at most about ``1 / share`` of them."""
+    return [value for value, _ in frequent_values(df, key, share)[0]]
 
 
 def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,

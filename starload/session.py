@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,8 +49,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/starload-scratch/{name}-{uuid.uuid4().hex}"
 
 
+# Where the results that ``stored`` has written in this process are.
+_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the checkpoint root and read it back: computed once, kept if executors go."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` under the checkpoint root and read it back: computed once, kept if executors go.
+
+    The shuffle files of the computation go as soon as its result is written.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    result = spark.read.schema(df.schema).parquet(path)
+    _STORED[result] = path
+    return result
+
+
+def discard(*results: DataFrame) -> None:
+    """Delete results of ``stored`` that nothing reads any more."""
+    for result in results:
+        spark, path = result.sparkSession, _STORED.pop(result)
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.arrays import Block, lists, map_texts, prefix_hash, row_of, span_hash, spread
 from starload.llm.ids import one_row_per_id
-from starload.session import stored
+from starload.session import discard, stored
 
 # Lines match if they share at least SIMILAR / 5 of their words.
 SIMILAR = 4
@@ -151,7 +151,9 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, rarity: np.ndarray) -> DataFr
     sets = stored(map_texts(_with_lines(texts, ends.select("d.*"), "inner"), make, "id long, line int, words array<long>"), "line-sets")
     both = pairs.join(sets.toDF("id", "line", "x"), ["id", "line"]).join(sets.toDF("id_0", "line_0", "y"), ["id_0", "line_0"])
     common = F.size(F.array_intersect("x", "y"))
-    return both.where(5 * common >= SIMILAR * (F.size("x") + F.size("y") - common)).select("id", "line").distinct()
+    found = stored(both.where(5 * common >= SIMILAR * (F.size("x") + F.size("y") - common)).select("id", "line").distinct(), "near-lines")
+    discard(sets)
+    return found
 
 
 def _may_match(a: str, b: str) -> Column:
@@ -170,6 +172,7 @@ def later_matches(texts: DataFrame) -> DataFrame:
     classes = lines.groupBy("line_hash").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
     equal = stored(lines.select("id", "line", "line_hash").join(classes, "line_hash")
                    .where(F.struct("id", "line") != F.col("first")).select("id", "line"), "equal-lines")
+    discard(lines)
 
     # Each line against the earliest one with the same prefix word, which then needs no more comparisons for it.
     posts = prefix_words(_with_lines(texts, equal, "left"), rarity)
@@ -178,7 +181,7 @@ def later_matches(texts: DataFrame) -> DataFrame:
     later = stored(hubs.where(F.struct("id", "line") != F.struct("hub.id", "hub.line")).select(
         *posts.columns, *(F.when(_may_match("", "hub."), F.col(f"hub.{c}")).alias(f"{c}_0") for c in ("id", "line"))), "later-words")
     pairs = stored(later.where("line_0 is not null").select("id", "line", "id_0", "line_0").distinct(), "line-pairs")
-    near = stored(_confirmed(texts, pairs, rarity), "near-lines")
+    near = _confirmed(texts, pairs, rarity)
 
     # Lines without a match so far, against all others before them. Both sides of the join have the same rows and
     # columns, so Spark shuffles them once; that one side is open is therefore tested in the join.
@@ -191,6 +194,7 @@ def later_matches(texts: DataFrame) -> DataFrame:
     rest = x.join(y, open_x & (F.col("x.word") == F.col("y.word")) & (F.struct("y.id", "y.line") < F.struct("x.id", "x.line")) & _may_match("x.", "y."))
     rest = stored(rest.select("x.id", "x.line", F.col("y.id").alias("id_0"), F.col("y.line").alias("line_0")).distinct()
                   .join(pairs, ["id", "line", "id_0", "line_0"], "left_anti"), "line-pairs")
+    discard(later, pairs)
     return equal.union(near).union(_confirmed(texts, rest, rarity)).distinct()
 
 

@@ -8,18 +8,28 @@ All pairs are found without comparing all lines. Words are ordered from rare to
 lines must then share a word among the first fifth of each, so only these prefixes are joined. A pair
 is dropped at once if its sizes differ too much, if the places of the shared word leave too few words
 after it, or if the parities of the words' hash bits differ in more places than the sets may. What is left is
-checked on the full sets. Repeats of a whole line are found beforehand. Each prefix word compares its
-lines with the earliest one first; only lines without a match there meet the others.
+checked on the full sets.
+
+Two steps beforehand keep large groups of copies from being compared all with all: repeats of a whole line are
+removed, and lines that share several minimal word hashes with many others are compared with the earliest of them.
+A line that has a match after these steps is only looked at as the earlier line of a pair.
+
+Prefix words travel packed: all those that a block of texts has for one part of the words are one row. A task
+then finds the pairs of a whole part with sorted arrays. Parts in which a word is so frequent that one task
+can't do that are unpacked and joined by Spark, which splits such words over several tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.arrays import Block, lists, map_texts, prefix_hash, row_of, span_hash, spread
+from starload.llm.arrays import Block, lists, map_texts, mix, prefix_hash, row_of, span_hash, spread
 from starload.llm.ids import one_row_per_id
 from starload.session import discard, stored
 
@@ -30,6 +40,19 @@ SIMILAR = 4
 BINS = 1 << 18
 # Lines that may be sent to every task; beyond it, texts meet their lines by a shuffle.
 BROADCAST_LINES = 4_000_000
+# Prefix words are dealt out in parts, one for so many words of text.
+PART_WORDS = 100_000
+# A part with more prefix words or more pairs of lines to look at is left to a join.
+PART_POSTS = 1_000_000
+PART_PAIRS = 50_000_000
+# Pairs of lines looked at together.
+PAIRS_AT_ONCE = 1_000_000
+# Lines that share one of ``KEYS`` hashes, each of ``KEY_WORDS`` minimal words, with more than ``FEW`` others are
+# first compared with the earliest of them. This only saves time: what it misses is found by the prefixes.
+KEYS, KEY_WORDS, FEW = 3, 4, 20
+
+# A prefix word of a line of ``n`` distinct words; only an ``open`` line can still be removed.
+POST = np.dtype([("id", "<i8"), ("parity", "<i8"), ("word", "<u4"), ("line", "<i4"), ("n", "<i4"), ("place", "<i4"), ("open", "<i8")])
 
 
 def _word_lines(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -55,8 +78,23 @@ def _word_bins(words: np.ndarray) -> np.ndarray:
     return (words % np.uint64(BINS)).astype(np.int64)
 
 
+def _minimal_words(words: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """``KEYS`` hashes of each line, each of its minimal words in ``KEY_WORDS`` random orders; similar lines tend to share some."""
+    orders = np.random.default_rng(7).integers(0, 2**63, (KEYS, KEY_WORDS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    keys = []
+    for factors in orders:
+        key = np.zeros(len(starts), np.uint64)
+        for factor in factors:
+            key = mix(key + np.minimum.reduceat(words * factor, starts)) if len(starts) else key
+        keys.append(key.view(np.int64))
+    return keys
+
+
 def whole_lines(texts: DataFrame) -> DataFrame:
-    """``(id, line, line_hash)`` for each line with words; a block's first row has its word counts, ``bins`` and ``counts``."""
+    """``(id, line, n_words, line_hash, key_0, ...)`` for each line with words.
+
+    A block's first row also has the block's word counts, ``bins`` and ``counts``.
+    """
     def make(rows: pa.RecordBatch, block: Block) -> dict:
         line_starts, _, first_line, words, line = _word_lines(block)
         first = np.searchsorted(line, np.arange(len(line_starts) + 1))
@@ -67,10 +105,12 @@ def whole_lines(texts: DataFrame) -> DataFrame:
         once = np.full(len(some) + 1, len(bins))
         once[0] = 0
         return {"id": rows.column("id").take(pa.array(owner)), "line": (some - first_line[owner]).astype(np.int32),
-                "line_hash": span_hash(prefix_hash(words), first[some], first[some + 1]).view(np.int64),
+                "n_words": np.diff(first)[some], "line_hash": span_hash(prefix_hash(words), first[some], first[some + 1]).view(np.int64),
+                **{f"key_{i}": key for i, key in enumerate(_minimal_words(words, first[some]))},
                 "bins": lists(bins[: once[-1]], once, pa.int32()), "counts": lists(n[bins][: once[-1]], once, pa.int64())}
 
-    return map_texts(texts, make, "id long, line int, line_hash long, bins array<int>, counts array<long>")
+    keys = "".join(f"key_{i} long, " for i in range(KEYS))
+    return map_texts(texts, make, f"id long, line int, n_words long, line_hash long, {keys}bins array<int>, counts array<long>")
 
 
 def word_rarity(lines: DataFrame) -> np.ndarray:
@@ -106,26 +146,130 @@ def _sets(block: Block, rarity: np.ndarray, lines: pa.ListArray, listed: bool) -
     return words, np.searchsorted(line, np.arange(len(line_starts) + 1)), first_line
 
 
-def prefix_words(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """``(word, id, line, n, place, parity)`` for the prefix of each line that isn't in the text's ``lines``.
+def prefix_words(texts: DataFrame, rarity: np.ndarray, parts: int) -> DataFrame:
+    """``(part, posts)``: the prefix words of each line that isn't in the text's ``repeats``, as packed ``POST`` records.
 
-    ``word`` is a short hash; words that share one only give more pairs to check.
+    A word stands for itself by a short hash; words that share one only give more pairs to check. Lines in
+    the text's ``lines`` have a match already.
     """
     def make(rows: pa.RecordBatch, block: Block) -> dict:
-        words, first, first_line = _sets(block, rarity, rows.column("lines"), False)
+        words, first, first_line = _sets(block, rarity, rows.column("repeats"), False)
+        closed = np.zeros(len(first) - 1, bool)
+        closed[_line_numbers(first_line, rows.column("lines"))] = True
         n = np.diff(first)
         some = np.flatnonzero(n)
         size = n[some] - -(-n[some] * SIMILAR // 5) + 1
         owner = row_of(first_line)[some]
         bit = np.uint64(1) << (words >> np.uint64(58))
         parity = np.bitwise_xor.reduceat(bit, first[some]) if len(some) else bit
-        each = np.repeat(np.arange(len(some)), size)
         at = spread(first[some], size)
-        return {"word": (words[at] >> np.uint64(16)).astype(np.uint32).view(np.int32), "id": rows.column("id").take(pa.array(owner[each])),
-                "line": (some - first_line[owner])[each].astype(np.int32), "n": n[some][each].astype(np.int32),
-                "place": (at - first[some][each]).astype(np.int32), "parity": parity.view(np.int64)[each]}
-
-    return map_texts(texts, make, "word int, id long, line int, n int, place int, parity long")
+        word = (words[at] >> np.uint64(16)).astype(np.uint32)
+        part = (word % np.uint32(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        each = np.repeat(np.arange(len(some)), size)[order]
+        posts = np.empty(len(order), POST)
+        posts["id"] = rows.column("id").to_numpy()[owner][each]
+        posts["parity"] = parity.view(np.int64)[each]
+        posts["word"] = word[order]
+        posts["line"] = (some - first_line[owner])[each]
+        posts["n"] = n[some][each]
+        posts["place"] = at[order] - first[some][each]
+        posts["open"] = ~closed[some][each]
+        part, starts = np.unique(part[order], return_index=True)
+        ends = np.append(starts, len(order)).astype(np.int64) * POST.itemsize
+        packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(posts)])
+        return {"part": part, "posts": packed.cast(pa.binary())}
+
+    return map_texts(texts, make, "part int, posts binary")
+
+
+def _by_size(posts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``posts`` by word and size of line, which of them may belong to the shorter line of a pair, and each one's range of those."""
+    posts = posts[np.argsort((posts["word"].astype(np.uint64) << np.uint64(32)) | posts["n"].astype(np.uint64))]
+    word, n = posts["word"].astype(np.uint64) << np.uint64(32), posts["n"].astype(np.int64)
+    early = (5 + SIMILAR) * (n - posts["place"]) >= 2 * SIMILAR * n
+    shorter = np.flatnonzero(early)
+    low = np.searchsorted((word | n.astype(np.uint64))[shorter], word | (-(-n * SIMILAR // 5)).astype(np.uint64))
+    return posts, shorter, low, np.cumsum(early) - early
+
+
+def _pairs_of_part(posts: np.ndarray, shorter: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Pairs of lines ``(id, line, id_0, line_0)``, the later one first, that pass all filters."""
+    width = high - low
+    total = np.cumsum(width)
+    n, parity = posts["n"].astype(np.int64), posts["parity"].view(np.uint64)
+    rest = n - posts["place"]
+    begin = 0
+    while begin < len(posts):
+        before = total[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(total, before + PAIRS_AT_ONCE, "right")))
+        x, y = np.repeat(np.arange(begin, min(end, len(posts))), width[begin:end]), shorter[spread(low[begin:end], width[begin:end])]
+        near = (5 + SIMILAR) * np.minimum(rest[x], rest[y]) >= SIMILAR * (n[x] + n[y])
+        x, y = x[near], y[near]
+        near = (5 + SIMILAR) * np.bitwise_count(parity[x] ^ parity[y]).astype(np.int64) <= (5 - SIMILAR) * (n[x] + n[y])
+        x, y = posts[x[near]], posts[y[near]]
+        swap = (x["id"] < y["id"]) | ((x["id"] == y["id"]) & (x["line"] < y["line"]))
+        x, y = np.where(swap, y, x), np.where(swap, x, y)
+        wanted = x["open"] != 0
+        x, y = x[wanted], y[wanted]
+        yield _rows({"id": x["id"], "line": x["line"], "id_0": y["id"], "line_0": y["line"]})
+        begin = end
+
+
+# Either a pair of lines or, in parts left to a join, a prefix word.
+FOUND = pa.schema([("id", pa.int64()), ("line", pa.int32()), ("id_0", pa.int64()), ("line_0", pa.int32()), ("word", pa.int64()),
+                   ("n", pa.int32()), ("place", pa.int32()), ("parity", pa.int64()), ("open", pa.int64())])
+
+
+def _rows(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    n = len(columns["id"])
+    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(columns[f.name]), f.type) if f.name in columns else pa.nulls(n, f.type)
+                                       for f in FOUND], schema=FOUND)
+
+
+def _unpacked(posts: np.ndarray) -> pa.RecordBatch:
+    return _rows({name: posts[name].astype(np.int64) if name == "word" else posts[name] for name in POST.names})
+
+
+def _compared(batches: Iterator[pa.RecordBatch], max_posts: int, max_pairs: int) -> Iterator[pa.RecordBatch]:
+    """The pairs of each part; the rows of a part follow each other."""
+    def done(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        posts, shorter, low, high = _by_size(np.concatenate(held))
+        if (high - low).sum() <= max_pairs:
+            yield from _pairs_of_part(posts, shorter, low, high)
+        else:
+            yield _unpacked(posts)
+
+    part, held, size = None, [], 0
+    for batch in batches:
+        for number, packed in zip(batch.column("part").to_pylist(), batch.column("posts")):
+            if number != part:
+                if held:
+                    yield from done(held)
+                part, held, size = number, [], 0
+            posts = np.frombuffer(packed.as_buffer(), POST).copy()
+            size += len(posts)
+            held.append(posts)
+            if size > max_posts:
+                yield from map(_unpacked, held)
+                held = []
+    if held:
+        yield from done(held)
+
+
+def similar_prefixes(posts: DataFrame, max_posts: int = PART_POSTS, max_pairs: int = PART_PAIRS) -> DataFrame:
+    """Distinct pairs ``(id, line, id_0, line_0)`` of an open line and an earlier one that may match."""
+    found = stored(posts.repartition("part").sortWithinPartitions("part").mapInArrow(
+        partial(_compared, max_posts=max_posts, max_pairs=max_pairs), "id long, line int, id_0 long, line_0 int, word long, n int, place int, parity long, open long"), "prefix-pairs")
+    columns = ["id", "line", "id_0", "line_0"]
+    frequent = found.where("word is not null").drop("id_0", "line_0")
+    x, y = frequent.alias("x"), frequent.alias("y")
+    joined = x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.open") == 1)
+                    & (F.struct("y.id", "y.line") < F.struct("x.id", "x.line")) & _may_match("x.", "y."))
+    joined = joined.select("x.id", "x.line", F.col("y.id").alias("id_0"), F.col("y.line").alias("line_0"))
+    pairs = stored(found.where("word is null").select(columns).union(joined).distinct(), "line-pairs")
+    discard(found)
+    return pairs
 
 
 def _with_lines(texts: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
@@ -169,33 +313,27 @@ def later_matches(texts: DataFrame) -> DataFrame:
     """``(id, line)`` of every line that an earlier line matches; ``texts`` has ``id`` and ``text``."""
     lines = stored(whole_lines(texts), "lines")
     rarity = word_rarity(lines)
-    classes = lines.groupBy("line_hash").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    equal = stored(lines.select("id", "line", "line_hash").join(classes, "line_hash")
-                   .where(F.struct("id", "line") != F.col("first")).select("id", "line"), "equal-lines")
+    parts = (lines.agg(F.sum("n_words")).first()[0] or 0) // PART_WORDS + 1
+    keys = [f"key_{i}" for i in range(KEYS)]
+    classes = stored(lines.groupBy("line_hash").agg(F.min(F.struct("id", "line", *keys)).alias("first"), F.count("*").alias("n")), "line-classes")
+    equal = stored(lines.select("id", "line", "line_hash").join(classes.where("n > 1"), "line_hash")
+                   .where((F.col("id") != F.col("first.id")) | (F.col("line") != F.col("first.line"))).select("id", "line"), "equal-lines")
     discard(lines)
 
-    # Each line against the earliest one with the same prefix word, which then needs no more comparisons for it.
-    posts = prefix_words(_with_lines(texts, equal, "left"), rarity)
-    group = Window.partitionBy("word").orderBy("id", "line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hubs = posts.withColumn("hub", F.first(F.struct("id", "line", "n", "place", "parity")).over(group))
-    later = stored(hubs.where(F.struct("id", "line") != F.struct("hub.id", "hub.line")).select(
-        *posts.columns, *(F.when(_may_match("", "hub."), F.col(f"hub.{c}")).alias(f"{c}_0") for c in ("id", "line"))), "later-words")
-    pairs = stored(later.where("line_0 is not null").select("id", "line", "id_0", "line_0").distinct(), "line-pairs")
+    # In large groups of similar lines, each against the earliest one.
+    keyed = classes.select("first.id", "first.line", F.explode(F.array(*(f"first.{k}" for k in keys))).alias("key"))
+    members = stored(keyed.join(keyed.groupBy("key").count().where(F.col("count") > FEW), "key"), "similar-lines")
+    hubs = members.groupBy("key").agg(F.min(F.struct("id", "line")).alias("hub"))
+    pairs = members.join(hubs, "key").select("id", "line", F.col("hub.id").alias("id_0"), F.col("hub.line").alias("line_0"))
+    pairs = stored(pairs.where("id != id_0 or line != line_0").distinct(), "line-pairs")
     near = _confirmed(texts, pairs, rarity)
+    discard(classes, members, pairs)
 
-    # Lines without a match so far, against all others before them. Both sides of the join have the same rows and
-    # columns, so Spark shuffles them once; that one side is open is therefore tested in the join.
-    few = near.count() <= BROADCAST_LINES
-    matched = near.withColumn("matched", F.lit(1))
-    posts = later.select(posts.columns).join(F.broadcast(matched) if few else matched, ["id", "line"], "left")
-    posts = posts.withColumn("open", F.when(F.col("matched").isNull(), 1).otherwise(0)).drop("matched")
-    x, y = posts.alias("x"), posts.alias("y")
-    open_x = F.greatest(F.col("x.open"), -F.col("y.open")) == 1
-    rest = x.join(y, open_x & (F.col("x.word") == F.col("y.word")) & (F.struct("y.id", "y.line") < F.struct("x.id", "x.line")) & _may_match("x.", "y."))
-    rest = stored(rest.select("x.id", "x.line", F.col("y.id").alias("id_0"), F.col("y.line").alias("line_0")).distinct()
-                  .join(pairs, ["id", "line", "id_0", "line_0"], "left_anti"), "line-pairs")
-    discard(later, pairs)
-    return equal.union(near).union(_confirmed(texts, rest, rarity)).distinct()
+    open_texts = _with_lines(_with_lines(texts, equal, "left").withColumnRenamed("lines", "repeats"), near, "left")
+    pairs = similar_prefixes(prefix_words(open_texts, rarity, parts))
+    rest = _confirmed(texts, pairs, rarity)
+    discard(pairs)
+    return equal.union(near).union(rest).distinct()
 
 
 def without_later_matches(docs: DataFrame, key: str = "doc_id", text: str = "text", carry: list[str] | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ it, so neither bad input nor a crash can leave the table without its old or its
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.guards import conform, require_not_null
@@ -24,6 +24,7 @@ class Warehouse:
         self.database = database
         self.location = location.rstrip("/")
         self.buckets = buckets
+        self._loaded: dict[str, dict[str, int]] = {}
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.location}'"
         )
@@ -89,10 +90,26 @@ class Warehouse:
             return rows.hint("rebalance", spec.bucket_column)
         return rows
 
+    def _insert(self, name: str, df: DataFrame, table: str, overwrite: bool = False) -> None:
+        """Validate the rows of table ``name`` and write them to ``table``; their NULLs are counted on the way.
+
+        Counting comes last before the write: that stage counts each partition once, also if executors are lost.
+        """
+        seen = Observation()
+        rows = self._write_input(name, self.validated(name, df))
+        nulls = [F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in rows.columns]
+        rows.observe(seen, F.count(F.lit(1)).alias("__n"), *nulls).write.insertInto(self.qualified(table), overwrite=overwrite)
+        self._loaded[name] = seen.get
+
+    def load_report(self) -> DataFrame:
+        """``(table_name, column_name, n_rows, null_count)`` of each table's last load here, without reading it again."""
+        rows = [(name, column, counts["__n"], n) for name, counts in self._loaded.items()
+                for column, n in counts.items() if column != "__n"]
+        return self.spark.createDataFrame(rows, "table_name string, column_name string, n_rows long, null_count long")
+
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows; a failed validation aborts the job and leaves the table as it was."""
-        rows = self.validated(name, df)
-        self._write_input(name, rows).write.insertInto(self.qualified(name))
+        self._insert(name, df, name)
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Leave exactly these rows, which may come from the table itself; a failed load keeps the old rows."""
@@ -100,7 +117,7 @@ class Warehouse:
         new = f"{name}_new"
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(new)}")
         self.create(self.spec(name), new, idle)
-        self._write_input(name, self.validated(name, df)).write.insertInto(self.qualified(new), overwrite=True)
+        self._insert(name, df, new, overwrite=True)
         self.spark.sql(f"DROP TABLE {self.qualified(new)}")
         self._point_to(name, idle)
 

@@ -8,9 +8,10 @@ import pytest
 
 from starload import jobs
 from starload.operators import entities, fact
-from starload.operators.quality import DataQualityError
-from starload.plans.refresh import backfill_fact_range, load_fact_bloodtest
+from starload.operators.quality import DataQualityError, null_count_report
+from starload.plans.refresh import backfill_fact_range, load_fact_bloodtest, stage_feeds
 from starload.plans.warehouse import Warehouse
+from starload.sources.feeds import read_table
 
 TESTS = ("ap_hi short, ap_lo short, cholesterol short, gluc short, smoke short, alco short, active short, "
          "cardio short, lab_id short, patient_id long, date long")
@@ -95,6 +96,17 @@ def test_a_replace_that_breaks_off_keeps_the_old_rows(spark, warehouse, monkeypa
     assert ids() == []
 
 
+def test_loads_report_their_nulls_without_another_scan(spark, data_root, warehouse):
+    tests, patients = (read_table(spark, f"{data_root}/odd", t) for t in ("test_feed", "patient_feed"))
+    warehouse.reset()
+    stage_feeds(warehouse, tests, patients)
+    warehouse.replace("doctor", spark.createDataFrame([], "doc_id short, clinic string, doc_name string"))
+    tables = {name: warehouse.table(name) for name in ("staging_logs", "staging_patient", "doctor")}
+    report = sorted(map(tuple, warehouse.load_report().collect()))
+    assert report == sorted(map(tuple, null_count_report(tables).collect()))
+    assert sum(n for *_, n in report) > 0
+
+
 def test_backfill_empties_days_without_rows_and_leaves_others(spark, tmp_path):
     path = str(tmp_path / "fact")
     patients = spark.createDataFrame([(1, 5)], "id long, doc_id short")
@@ -116,7 +128,7 @@ def test_sample_is_the_same_at_any_parallelism(spark, data_root, set_conf):
 
 def test_null_gate_names_the_first_failing_pair(spark, data_root):
     pairs = [("staging_logs", "ap_hi"), ("patient", "weight"), ("patient", "address")]
-    with pytest.raises(DataQualityError, match="staging_logs.ap_hi|patient.weight"):
+    with pytest.raises(DataQualityError, match="staging_logs.ap_hi"):
         jobs.check_no_nulls(spark, f"{data_root}/odd", pairs)
     with pytest.raises(DataQualityError, match="patient.address"):
         jobs.check_no_nulls(spark, f"{data_root}/odd", [pairs[2], pairs[1]])

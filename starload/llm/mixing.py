@@ -6,11 +6,14 @@ along it from one random offset. A document is taken once for each whole number
 it. So each stretch of the line gives its share, and the words taken come near the target.
 
 The running sum needs no ordered pass over a source. Documents are dealt into cells by size class
-and hash; positions count within cells, and the cells' totals give each cell its start.
+and hash; positions count within cells, and the cells' totals give each cell its start. The number of cells
+grows with the root of the number of documents, so neither the cells nor the list of them become too long for a task.
 """
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +21,6 @@ from starload.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
-# Cells that each size class of a source is dealt into.
-CELLS = 64
 # Ids that may be sent to every task; beyond it, documents meet their copies by a shuffle.
 BROADCAST_ROWS = 2_000_000
 
@@ -57,8 +58,9 @@ def mix(docs: DataFrame, source: str = "source", key: str = "doc_id", text: str
     sizes = stored(docs.select(F.col(key).alias("id"), F.col(source).alias("source"), size.alias("size")), "sizes")
     targets = source_targets(sizes, share, most, weights).withColumn("source_no", F.xxhash64(F.col("source").isNull(), "source"))
     rows = sizes.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    cells_of_class = isqrt(sizes.count()) // 8 + 1
     rows = rows.withColumns({
-        "class": F.floor(F.log2(F.col("size") + 1) * 4), "cell": F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(CELLS))})
+        "class": F.floor(F.log2(F.col("size") + 1) * 4), "cell": F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(cells_of_class))})
     cell = ["source_no", "class", "cell"]
     line = Window.partitionBy("source_no").orderBy("class", "cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = rows.groupBy(cell).count().withColumn("start", F.coalesce(F.sum("count").over(line), F.lit(0))).drop("count")

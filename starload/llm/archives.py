@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,8 +56,12 @@ def _record(date: str) -> Column:
         line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block, F.lit("\r\n\r"))  # the writer ends it with \n
 
 
-def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z") -> None:
-    """Write ``(page_id, url, html)`` rows as gzipped WARC files below ``path``; a NULL page has an empty payload."""
+def write_archives(pages: DataFrame, path: str, date: str | None = None) -> None:
+    """Write ``(page_id, url, html)`` rows as gzipped WARC files below ``path``; a NULL page has an empty payload.
+
+    Records carry ``date``, by default the time of this call.
+    """
+    date = date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), payload.alias("payload"),
                         F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha1(payload.cast("binary")).alias("payload_digest"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators import (
-    analytics, deliveries, dimensions, entities, fact, features, labs, models, monitoring, patients, quality,
+    analytics, deliveries, dimensions, entities, fact, features, labs, models, monitoring, patients, profiles, quality,
     records, similar, star,
 )
 from starload.plans import refresh
@@ -296,6 +296,16 @@ def patient_history_scd2(spark: SparkSession, folder: str, warehouse: Warehouse
     return refresh.update_history(warehouse or _warehouse(spark, "history"), rows).drop("seen")
 
 
+def patient_profile(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge both feeds into the table ``patient_profile`` of ``warehouse``, by default a new one.
+
+    Returns the profiles of all patients with a record.
+    """
+    tests, pats = _feeds(spark, folder)
+    rows = with_arrival(pats, read_table(spark, folder, "feed_files"))
+    return profiles.known_profiles(refresh.update_profiles(warehouse or _warehouse(spark, "profiles"), tests, rows))
+
+
 def fact_with_current_patient(spark: SparkSession, folder: str) -> DataFrame:
     tests, _ = _feeds(spark, folder)
     return patients.fact_with_current_patient(tests, _current_patients(spark, folder))

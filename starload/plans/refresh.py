@@ -17,8 +17,9 @@ from starload.operators.dimensions import dim_doctor, dim_laboratory, dim_patien
 from starload.operators.fact import fact_join, number_rows
 from starload.operators.monitoring import red_list, totals_from_fact
 from starload.operators.patients import merge_history, patient_history
+from starload.operators.profiles import merge_profiles
 from starload.plans.warehouse import Warehouse
-from starload.schemas import BLOODTEST, PATIENT_COLUMNS, PATIENT_HISTORY, TEST_COLUMNS
+from starload.schemas import BLOODTEST, PATIENT_COLUMNS, PATIENT_HISTORY, PATIENT_PROFILE, TEST_COLUMNS
 from starload.session import scratch_path, stored
 
 
@@ -70,6 +71,17 @@ def update_history(wh: Warehouse, patients_with_arrival: DataFrame) -> DataFrame
     return wh.table(PATIENT_HISTORY.name)
 
 
+def update_profiles(wh: Warehouse, tests: DataFrame, patients_with_arrival: DataFrame) -> DataFrame:
+    """Merge newly arrived tests and patient rows into the table of patient profiles; returns the table."""
+    stored_profiles = None
+    if wh.exists(PATIENT_PROFILE.name):
+        stored_profiles = wh.table(PATIENT_PROFILE.name)
+    else:
+        wh.create(PATIENT_PROFILE)
+    wh.replace(PATIENT_PROFILE.name, merge_profiles(tests, patients_with_arrival, stored_profiles))
+    return wh.table(PATIENT_PROFILE.name)
+
+
 def write_bucketed_staging(spark: SparkSession, tests: DataFrame, patients: DataFrame,
                            database: str, location: str, buckets: int) -> DataFrame:
     """Store both staging tables bucketed by patient key and sorted as declared.

@@ -118,9 +118,21 @@ PATIENT_HISTORY = TableSpec("patient_history", T.StructType(
             T.StructField("arrived_at", T.TimestampType()), T.StructField("src_file", STRING)]))),
     ]))
 
-# The tables that a full refresh resets; the history outlives it.
+# What decides which record of a patient is the latest, in this order; see patient_latest.
+PROFILE_RECORD = T.StructType([
+    T.StructField("arrived_at", T.TimestampType()), T.StructField("src_file", STRING),
+    *struct_of([c for c in PATIENT_COLUMNS if c != "id"], PATIENT_TYPES).fields])
+
+# Current profiles; ``record`` is NULL for a patient of whom only tests have arrived.
+PATIENT_PROFILE = TableSpec("patient_profile", T.StructType([
+    T.StructField("patient_id", LONG), T.StructField("record", PROFILE_RECORD),
+    *[T.StructField(c, kind) for c, kind in (
+        ("ap_hi", SHORT), ("ap_lo", SHORT), ("pressure_day", T.DateType()), ("cholesterol", SHORT),
+        ("cholesterol_day", T.DateType()), ("gluc", SHORT), ("gluc_day", T.DateType()), ("last_day", T.DateType()))]]))
+
+# The tables that a full refresh resets; history and profiles outlive it.
 WAREHOUSE_TABLES = [STAGING_LOGS, STAGING_PATIENT, BLOODTEST, PATIENT, DOCTOR, LABORATORY]
-TABLES_BY_NAME = {t.name: t for t in [*WAREHOUSE_TABLES, PATIENT_HISTORY]}
+TABLES_BY_NAME = {t.name: t for t in [*WAREHOUSE_TABLES, PATIENT_HISTORY, PATIENT_PROFILE]}
 
 # Raw landing files: one row per line of a JSON Lines file, read with this fixed schema.
 LANDING_LINES = T.StructType([

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from conftest import sorted_rows
 from starload import jobs
 from starload.operators import fact, features
+from starload.operators.profiles import known_profiles
 from starload.plans.file_warehouse import FileWarehouse
-from starload.plans.refresh import update_history
+from starload.plans.refresh import update_history, update_profiles
 from starload.plans.warehouse import Warehouse
 from starload.schemas import FACT_COLUMNS, STRING, TEST_COLUMNS, TEST_TYPES, struct_of
-from starload.sources.feeds import read_table
+from starload.sources.feeds import read_table, with_arrival
 
 TEST_ROWS = struct_of(["src_file", *TEST_COLUMNS], TEST_TYPES | {"src_file": STRING})
 
@@ -160,3 +163,29 @@ def test_files_that_arrive_later_change_no_training_row(spark):
     row = next(r for r in before if r.src_file == "b" and r.patient_id == 1)
     assert (row.doc_id, row.n_prior, row.prior_max_cholesterol, row.prior_mean_ap_hi) == (5, 2, 3, 120.0)
     assert {(r.doc_id, r.n_prior, r.prior_max_cholesterol) for r in before if r.src_file == "a"} == {(None, 0, None)}
+
+
+def test_profiles_fed_in_batches_equal_the_profiles_of_all(spark, data_root, tmp_path):
+    """Files come in three batches, tests of some patients before their record, and one batch comes twice."""
+    tests = read_table(spark, f"{data_root}/odd", "test_feed")
+    patients = with_arrival(read_table(spark, f"{data_root}/odd", "patient_feed"), read_table(spark, f"{data_root}/odd", "feed_files"))
+    wh = Warehouse(spark, "profiles_" + uuid.uuid4().hex[:12], str(tmp_path / "w"))
+    for some_tests, some_patients in ((0, 2), (1, 0), (1, 0), (2, 1)):
+        part = lambda rows, n: rows.where(F.pmod(F.xxhash64("src_file"), F.lit(3)) == n)
+        table = update_profiles(wh, part(tests, some_tests), part(patients, some_patients))
+    at_once = update_profiles(Warehouse(spark, "profiles_" + uuid.uuid4().hex[:12], str(tmp_path / "all")), tests, patients)
+    assert sorted_rows(table.collect()) == sorted_rows(at_once.collect())
+    assert 0 < known_profiles(table).count() < table.count()
+
+
+def test_a_profile_takes_both_pressures_from_one_test(spark, tmp_path):
+    """Made-up readings: the latest day has no valid pair, the day before has two."""
+    columns = "patient_id long, date long, ap_hi short, ap_lo short, cholesterol short, gluc short"
+    tests = spark.createDataFrame([
+        (1, 20240105, 90, 120, None, 9), (1, 20240104, 140, 80, 2, None), (1, 20240104, 140, 95, 3, None),
+        (1, 20240104, 130, 99, 1, None), (1, 19001231, 120, 70, 1, 3), (1, None, 200, 100, 1, 1), (None, 20240106, 120, 80, 1, 1),
+    ], columns)
+    patients = _arrivals(spark, (1, "a", 1, "Ann"))
+    wh = Warehouse(spark, "profiles_" + uuid.uuid4().hex[:12], str(tmp_path / "w"))
+    (row,) = known_profiles(update_profiles(wh, tests, patients)).collect()
+    assert tuple(row)[6:] == (140, 95, date.fromisoformat("2024-01-04"), 3, date.fromisoformat("2024-01-04"), 3, date.fromisoformat("1900-12-31"), date.fromisoformat("2024-01-05"))

@@ -1,11 +1,11 @@
 """Language of documents by a bidirectional gated recurrent network over bytes.
 
-The network reads a run of letters byte by byte in both directions and gives every position a
-probability for each language. A document's probabilities are the means over all of its positions.
-As runs are read on their own, a task reads each distinct run once, however often it occurs.
+The network reads whole texts byte by byte in both directions and gives every position a probability for
+each language. It reads in windows that overlap by ``MARGIN`` bytes on either side, so a position knows the words
+around it. A document's probabilities are the means over the positions of its letters.
 
 The network is small and trained here, by backpropagation through time in numpy, on a bounded
-sample of labelled documents: about ``SAMPLE_DOCS`` of each language and ``SAMPLE_RUNS`` runs of each
+sample of labelled documents: about ``SAMPLE_DOCS`` of each language and ``SAMPLE_WINDOWS`` windows of each
 document, both picked by hash from the whole table and the whole text.
 """
 
@@ -16,15 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.arrays import Block, distinct_index, lists, map_texts, mix, piece_hash, row_of, spread
+from starload.llm.arrays import Block, map_texts, mix, piece_hash, row_of, spread
 from starload.session import stored
 
 SAMPLE_DOCS = 400
-SAMPLE_RUNS = 60
-# Longer runs of letters, as in scripts without spaces, are read in parts of this many bytes.
-LONGEST_RUN = 16
-# Distinct runs whose probabilities a task keeps; beyond it the store starts anew.
-KEPT_RUNS = 500_000
+SAMPLE_WINDOWS = 6
+# Bytes of a text that a window labels, and bytes that it reads before and after them.
+CORE = 80
+MARGIN = 8
+# Windows read together.
+TOGETHER = 2048
 UNKNOWN = "und"
 # Labelled documents of each language whose scores set the least score of its texts; languages with fewer than FEW_DOCS get none.
 SCORED_DOCS = 2000
@@ -38,105 +39,102 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def letter_runs(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-case bytes, and start, end and text of each run of letters or part of one."""
-    starts, ends, first = block.runs(LETTERS[block.data])
-    parts = -(-(ends - starts) // LONGEST_RUN)
-    step = spread(np.zeros(len(parts), np.int64), parts) * LONGEST_RUN
-    begin = np.repeat(starts, parts) + step
-    return LOWER[block.data], begin, np.minimum(begin + LONGEST_RUN, np.repeat(ends, parts)), np.repeat(row_of(first), parts)
+def cores(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text of the parts that the windows label; together they are all bytes."""
+    sizes = np.diff(block.offsets)
+    first = np.concatenate([[0], np.cumsum(-(-sizes // CORE))])
+    row = row_of(first)
+    starts = block.offsets[row] + spread(np.zeros(len(sizes), np.int64), np.diff(first)) * CORE
+    return starts, np.minimum(starts + CORE, block.offsets[row + 1]), row
+
+
+def windows(block: Block, starts: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Lower-case bytes of the windows around some cores, one a row; beyond the text's ends they are 0."""
+    at = starts[:, None] + np.arange(-MARGIN, CORE + MARGIN)
+    inside = (at >= block.offsets[row][:, None]) & (at < block.offsets[row + 1][:, None])
+    return np.where(inside, LOWER[block.data.take(at, mode="clip")], 0)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
 class ByteNetwork:
-    """Gated recurrent units in both directions and a softmax over languages at each byte."""
+    """Recurrent units with one gate in both directions, and a softmax over languages at each byte.
+
+    The gate of a unit decides both how much of its state goes into the new value and how much that value counts.
+    """
 
-    def __init__(self, languages: list[str], units: int = 16, seed: int = 7):
+    def __init__(self, languages: list[str], units: int = 8, seed: int = 7):
         draw = np.random.default_rng(seed)
         self.languages, self.units = languages, units
         small = lambda *shape: draw.normal(0, 1 / np.sqrt(units), shape).astype(np.float32)
         self.weights = {"out": small(2 * units, len(languages)), "bias": np.zeros(len(languages), np.float32)}
-        for way in ("on", "back"):  # columns: update gate, reset gate, candidate
-            self.weights |= {f"{way}_in": small(256, 3 * units), f"{way}_state": small(units, 3 * units)}
-
-    def _read(self, way: str, runs: np.ndarray, steps: list | None = None) -> np.ndarray:
-        """States after each byte of equally long runs, ``(length, runs, units)``."""
-        u, inputs, state_in = self.units, self.weights[f"{way}_in"], self.weights[f"{way}_state"]
-        h = np.zeros((len(runs), u), np.float32)
-        states = np.empty((runs.shape[1], *h.shape), np.float32)
-        for t in range(runs.shape[1]) if way == "on" else reversed(range(runs.shape[1])):
-            x, s = inputs[runs[:, t]], h @ state_in
-            gates = _sigmoid(x[:, : 2 * u] + s[:, : 2 * u])
-            update, reset = gates[:, :u], gates[:, u:]
-            new = np.tanh(x[:, 2 * u :] + reset * s[:, 2 * u :])
+        for way in ("on", "back"):  # of the gates, then of the new values
+            self.weights |= {f"{way}_in": small(2, 256, units), f"{way}_state": small(2, units, units)}
+
+    def _read(self, way: str, texts: np.ndarray, steps: list | None = None) -> np.ndarray:
+        """States after each byte of equally long texts, ``(length, texts, units)``."""
+        inputs, state_in = self.weights[f"{way}_in"], self.weights[f"{way}_state"]
+        h = np.zeros((len(texts), self.units), np.float32)
+        states = np.empty((texts.shape[1], *h.shape), np.float32)
+        for t in range(texts.shape[1]) if way == "on" else reversed(range(texts.shape[1])):
+            x, s = inputs.take(texts[:, t], 1, mode="clip"), h @ state_in
+            gate = _sigmoid(x[0] + s[0])
+            new = np.tanh(x[1] + gate * s[1])
             if steps is not None:
-                steps.append((t, h, update, reset, new, s[:, 2 * u :]))
-            h = new + update * (h - new)
+                steps.append((t, h, gate, new, s[1]))
+            h = h + gate * (new - h)
             states[t] = h
         return states
 
-    def probabilities(self, runs: np.ndarray, on: list | None = None, back: list | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Language probabilities at each byte, ``(length, runs, languages)``, and the states behind them."""
-        states = np.concatenate([self._read("on", runs, on), self._read("back", runs, back)], 2)
-        scores = states @ self.weights["out"] + self.weights["bias"]
-        scores = np.exp(scores - scores.max(2, keepdims=True))
-        return scores / scores.sum(2, keepdims=True), states
+    def probabilities(self, texts: np.ndarray, on: list | None = None, back: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Language probabilities at each byte, ``(length, texts, languages)``, and the states behind them."""
+        states = np.concatenate([self._read("on", texts, on), self._read("back", texts, back)], 2)
+        scores = np.exp(np.clip(states @ self.weights["out"] + self.weights["bias"], -40, 40))
+        return scores / (scores @ np.ones((scores.shape[2], 1), np.float32)), states
 
-    def gradients(self, runs: np.ndarray, labels: np.ndarray) -> tuple[dict, float]:
-        """Gradients of the mean cross-entropy over all positions, by backpropagation through time."""
+    def gradients(self, texts: np.ndarray, labels: np.ndarray) -> tuple[dict, float]:
+        """Gradients of the mean cross-entropy over the positions of letters, by backpropagation through time."""
         on, back, u = [], [], self.units
-        p, states = self.probabilities(runs, on, back)
-        every = np.arange(len(runs))
-        loss = float(-np.log(p[:, every, labels] + 1e-9).mean())
+        p, states = self.probabilities(texts, on, back)
+        every = np.arange(len(texts))
+        weight = LETTERS[texts].T / np.float32(LETTERS[texts].sum())
+        loss = float(-(np.log(p[:, every, labels] + 1e-9) * weight).sum())
         p[:, every, labels] -= 1
-        p /= p.shape[0] * p.shape[1]
+        p *= weight[..., None]
         out = {"out": np.tensordot(states, p, ((0, 1), (0, 1))), "bias": p.sum((0, 1))}
         errors = p @ self.weights["out"].T
         for way, steps, error in (("on", on, errors[..., :u]), ("back", back, errors[..., u:])):
             state_in = self.weights[f"{way}_state"]
             d_in, d_state, dh = np.zeros_like(self.weights[f"{way}_in"]), np.zeros_like(state_in), 0
-            for t, h, update, reset, new, s in reversed(steps):
+            for t, h, gate, new, s in reversed(steps):
                 dh = dh + error[t]
-                d_new = dh * (1 - update) * (1 - new * new)
-                d_update = dh * (h - new) * update * (1 - update)
-                d_reset = d_new * s * reset * (1 - reset)
-                d_x = np.concatenate([d_update, d_reset, d_new], 1)
-                d_s = np.concatenate([d_update, d_reset, d_new * reset], 1)
-                np.add.at(d_in, runs[:, t], d_x)
+                d_new = dh * gate * (1 - new * new)
+                d_gate = (dh * (new - h) + d_new * s) * gate * (1 - gate)
+                np.add.at(d_in[0], texts[:, t], d_gate)
+                np.add.at(d_in[1], texts[:, t], d_new)
+                d_s = np.stack([d_gate, d_new * gate])
                 d_state += h.T @ d_s
-                dh = dh * update + d_s @ state_in.T
+                dh = dh * (1 - gate) + (d_s @ state_in.transpose(0, 2, 1)).sum(0)
             out |= {f"{way}_in": d_in, f"{way}_state": d_state}
         return out, loss
 
-    def train(self, runs: list[bytes], labels: np.ndarray, passes: int = 4, batch: int = 256, rate: float = 0.01) -> float:
-        """Adam over batches of equally long runs; returns the mean loss of the last pass."""
-        draw, step, loss = np.random.default_rng(1), 0, 0.0
-        sizes = np.array([len(r) for r in runs])
-        groups = {n: (np.frombuffer(b"".join(runs[i] for i in np.flatnonzero(sizes == n)), np.uint8).reshape(-1, n),
-                      labels[sizes == n]) for n in np.unique(sizes).tolist()}
+    def train(self, texts: np.ndarray, labels: np.ndarray, steps: int = 300, batch: int = 128, rate: float = 0.02) -> float:
+        """Adam over random batches of equally long texts with letters; returns the mean loss of the last tenth."""
+        draw, losses = np.random.default_rng(1), []
         mean = {k: np.zeros_like(w) for k, w in self.weights.items()}
         square = {k: np.zeros_like(w) for k, w in self.weights.items()}
-        for turn in range(passes):
-            batches = []
-            for n, (rows, _) in groups.items():
-                order = draw.permutation(len(rows))
-                batches += [(n, order[k : k + batch]) for k in range(0, len(rows), batch)]
-            losses = []
-            for k in draw.permutation(len(batches)):
-                n, some = batches[k]
-                slopes, one = self.gradients(groups[n][0][some], groups[n][1][some])
-                losses.append(one)
-                step += 1
-                for name, g in slopes.items():
-                    mean[name] += 0.1 * (g - mean[name])
-                    square[name] += 0.01 * (g * g - square[name])
-                    fit = rate * (1 - turn / passes) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-                    self.weights[name] -= (fit * mean[name] / (np.sqrt(square[name]) + 1e-6)).astype(np.float32)
-            loss = float(np.mean(losses))
-        return loss
+        for step in range(1, steps + 1):
+            some = draw.integers(0, len(texts), batch)
+            slopes, loss = self.gradients(texts[some], labels[some])
+            losses.append(loss)
+            for name, g in slopes.items():
+                mean[name] += 0.1 * (g - mean[name])
+                square[name] += 0.01 * (g * g - square[name])
+                fit = rate * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+                self.weights[name] -= (fit * mean[name] / (np.sqrt(square[name]) + 1e-6)).astype(np.float32)
+        return float(np.mean(losses[-(steps // 10 or 1) :]))
 
 
 def _some_labelled(docs: DataFrame, label: str, key: str, text: str, sample_docs: int) -> DataFrame | None:
@@ -152,70 +150,51 @@ def _some_labelled(docs: DataFrame, label: str, key: str, text: str, sample_docs
     return rows.where(F.abs(F.col("pick") % 1_000_000) < share * 1_000_000).select("label", "text")
 
 
-def sample_runs(docs: DataFrame, label: str = "lang", key: str = "doc_id", text: str = "text",
-                sample_docs: int = SAMPLE_DOCS) -> tuple[list[bytes], list[str]]:
-    """Runs of letters with their documents' labels, from a bounded sample of labelled documents."""
+def sample_windows(docs: DataFrame, label: str = "lang", key: str = "doc_id", text: str = "text",
+                   sample_docs: int = SAMPLE_DOCS) -> tuple[list[bytes], list[str]]:
+    """Windows with letters and their documents' labels, from a bounded sample of labelled documents."""
     some = _some_labelled(docs, label, key, text, sample_docs)
     if some is None:
         return [], []
 
     def make(batch: pa.RecordBatch, block: Block) -> dict:
-        data, starts, ends, row = letter_runs(block)
-        order = np.lexsort((mix(piece_hash(data, starts, ends)), row))
+        starts, ends, row = cores(block)
+        letters = np.concatenate([[0], np.cumsum(LETTERS[block.data])])
+        has = letters[ends] > letters[starts]
+        starts, ends, row = starts[has], ends[has], row[has]
+        order = np.lexsort((mix(piece_hash(block.data, starts, ends)), row))
         first = np.searchsorted(row[order], np.arange(len(batch) + 1))
-        own = [order[a : min(b, a + SAMPLE_RUNS)] for a, b in zip(first[:-1], first[1:])]
+        own = [order[a : min(b, a + SAMPLE_WINDOWS)] for a, b in zip(first[:-1], first[1:])]
         return {"label": batch.column("label"),
-                "runs": pa.array([[data[starts[i] : ends[i]].tobytes() for i in k] for k in own], pa.list_(pa.binary()))}
+                "windows": pa.array([[w.tobytes() for w in windows(block, starts[k], row[k])] for k in own], pa.list_(pa.binary()))}
 
-    found = map_texts(some, make, "label string, runs array<binary>").orderBy("label", F.hash("runs")).collect()
-    return [bytes(r) for row in found for r in row["runs"]], [row["label"] for row in found for _ in row["runs"]]
+    found = map_texts(some, make, "label string, windows array<binary>").orderBy("label", F.hash("windows")).collect()
+    return [bytes(w) for r in found for w in r["windows"]], [r["label"] for r in found for _ in r["windows"]]
 
 
 def train_network(docs: DataFrame, label: str = "lang", key: str = "doc_id", text: str = "text") -> ByteNetwork | None:
     """A network for the languages in ``label``; None if no document has both a label and letters."""
-    runs, labels = sample_runs(docs, label, key, text)
-    if not runs:
+    texts, labels = sample_windows(docs, label, key, text)
+    if not texts:
         return None
     names = sorted(set(labels))
     network = ByteNetwork(names)
-    network.train(runs, np.searchsorted(names, labels))
+    network.train(np.frombuffer(b"".join(texts), np.uint8).reshape(len(texts), -1), np.searchsorted(names, labels))
     return network
 
 
-class _Reader:
-    """Sums of each distinct run's probabilities, kept from block to block."""
-
-    def __init__(self, network: ByteNetwork):
-        self.network = network
-        self.forget()
-
-    def forget(self) -> None:
-        self.keys, self.sums = np.zeros(0, np.uint64), np.zeros((0, len(self.network.languages)), np.float32)
-
-    def pooled(self, block: Block) -> np.ndarray:
-        """Mean probabilities of each text; zeros where it has no letters."""
-        data, starts, ends, row = letter_runs(block)
-        keys, one, which = distinct_index(piece_hash(data, starts, ends))
-        if len(self.keys) > KEPT_RUNS:
-            self.forget()
-        if len(self.keys):
-            new = self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] != keys
-        else:
-            new = np.ones(len(keys), bool)
-        begin, size = starts[one[new]], (ends - starts)[one[new]]
-        sums = np.zeros((len(begin), self.sums.shape[1]), np.float32)
-        for n in np.unique(size).tolist():
-            some = np.flatnonzero(size == n)
-            for k in range(0, len(some), 1024):
-                part = some[k : k + 1024]
-                sums[part] = self.network.probabilities(data[begin[part][:, None] + np.arange(n)])[0].sum(0)
-        keep = np.concatenate([self.keys, keys[new]])
-        order = np.argsort(keep)
-        self.keys, self.sums = keep[order], np.concatenate([self.sums, sums])[order]
-        each = self.sums[np.searchsorted(self.keys, keys)][which]
-        texts = len(block.offsets) - 1
-        total = np.maximum(np.bincount(row, ends - starts, texts), 1)
-        return np.stack([np.bincount(row, each[:, k], texts) / total for k in range(each.shape[1])], 1)
+def pooled(network: ByteNetwork, block: Block) -> np.ndarray:
+    """Mean probabilities over the letters of each text; zeros where it has none."""
+    starts, _, row = cores(block)
+    texts, core = len(block.offsets) - 1, slice(MARGIN, MARGIN + CORE)
+    sums = np.zeros((texts, len(network.languages) + 1))
+    for k in range(0, len(starts), TOGETHER):
+        own = row[k : k + TOGETHER]
+        read = windows(block, starts[k : k + TOGETHER], own)
+        letters = LETTERS[read[:, core]].T.astype(np.float32)
+        found = np.einsum("twl,tw->wl", network.probabilities(read)[0][core], letters)
+        np.add.at(sums, own, np.column_stack([found, letters.sum(0)]))
+    return sums[:, :-1] / np.maximum(sums[:, -1:], 1)
 
 
 def identify(docs: DataFrame, network: ByteNetwork | None, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -228,15 +207,12 @@ def identify(docs: DataFrame, network: ByteNetwork | None, key: str = "doc_id",
     if network is None:
         return rows.select(key, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     names = np.array(network.languages)
-    readers: list[_Reader] = []
 
     def make(batch: pa.RecordBatch, block: Block) -> dict:
-        if not readers:
-            readers.append(_Reader(network))
-        pooled = readers[0].pooled(block)
+        means = pooled(network, block)
         lettered = batch.column("lettered").to_numpy(zero_copy_only=False)
-        return {key: batch.column(key), "lang_pred": np.where(lettered, names[pooled.argmax(1)], UNKNOWN),
-                "score": np.where(lettered, np.clip(pooled.max(1), 0, 1), 0.0)}
+        return {key: batch.column(key), "lang_pred": np.where(lettered, names[means.argmax(1)], UNKNOWN),
+                "score": np.where(lettered, np.clip(means.max(1), 0, 1), 0.0)}
 
     return map_texts(rows, make, f"{key} {kind}, lang_pred string, score double")
 

@@ -46,7 +46,7 @@ def texts():
     made = made_up_texts()
     long = made[-1].split(" ")[:3000]
     # Copies of a long text with one changed word differ in few bits.
-    return made + [" ".join(long[:i] + ["Changed"] + long[i + 1 :]) for i in draw.sample(range(len(long)), 40)]
+    return made + [" ".join(long[:i] + ["Changed"] + long[i + 1 :]) for i in draw.sample(range(len(long)), 80)]
 
 
 @pytest.mark.parametrize("crowded", [2, 1000])

@@ -82,6 +82,18 @@ def test_later_lines_that_match_go(docs, texts, empty, limits, monkeypatch):
     assert lines.without_later_matches(empty).count() == 0
 
 
+@pytest.mark.parametrize("limits", [{}, {"max_pairs": 0}])
+def test_long_lines_that_share_few_words_are_no_pairs(spark, limits):
+    draw = random.Random(5)
+    made = [draw.sample(range(1500), 200) for _ in range(150)]
+    made += [words[:-4] + [2000, 2001, 2002, 2003] for words in made[:5]]
+    rows = [(i, " ".join(f"w{w}" for w in words), None, None) for i, words in enumerate(made)]
+    texts = spark.createDataFrame(rows, "id long, text string, repeats array<int>, lines array<int>")
+    posts = lines.prefix_words(texts, np.zeros(lines.BINS, np.uint64), 3)
+    found = {(r.id, r.id_0) for r in lines.similar_prefixes(posts, **limits).collect()}
+    assert found == {(150 + i, i) for i in range(5)}
+
+
 def test_quality_counts(docs, texts, empty):
     for r in quality.judge(docs).collect():
         text = texts[r.doc_id] or ""

@@ -423,6 +423,19 @@ def test_pipeline_stages_take_odd_tables(spark, docs, empty, ranks, monkeypatch)
         assert corpus_pipeline.STAGES[-1][1](spark, rows, "").count() == rows.count()
 
 
+def test_least_scores_come_from_all_documents_held_out(spark):
+    draw = random.Random(2)
+    rows = [(i, " ".join("".join(draw.choices(("abcdefgh", "efghijkl")[i % 2], k=5)) for _ in range(2)), "xy"[i % 2]) for i in range(30_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    network, least = languages.train_with_limits(docs)
+    labels = {i: lang for i, _, lang in rows}
+    right = collections.defaultdict(list)
+    for r in languages.identify(docs.where(languages.held_out()), network).collect():
+        if r.lang_pred == labels[r.doc_id]:
+            right[r.lang_pred].append(r.score)
+    assert least == {lang: 0.9 * sorted(scores)[-(-len(scores) // 1000) - 1] for lang, scores in right.items()}
+
+
 def test_rows_without_an_id_and_with_repeated_ids(spark):
     """All people and addresses here are made up."""
     long = " ".join(f"w{i}" for i in range(80))

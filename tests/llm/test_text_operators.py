@@ -94,6 +94,15 @@ def test_long_lines_that_share_few_words_are_no_pairs(spark, limits):
     assert found == {(150 + i, i) for i in range(5)}
 
 
+def test_only_the_frequent_words_of_a_part_are_left_to_a_join(spark):
+    rows = [(i, f"w{i % 20}" if i < 60 else "often", None, None) for i in range(120)]
+    texts = spark.createDataFrame(rows, "id long, text string, repeats array<int>, lines array<int>").coalesce(1)
+    packed = lines.prefix_words(texts, np.zeros(lines.BINS, np.uint64), 1).toArrow().to_batches()
+    found = pa.Table.from_batches(lines._compared(packed, 1000, 100)).to_pandas()
+    assert found["word"].dropna().nunique() == 1 and found["word"].count() == 60
+    assert {(i, j) for i, j in found[["id", "id_0"]].dropna().to_numpy()} == {(i, j) for i in range(60) for j in range(i % 20, i, 20)}
+
+
 def test_quality_counts(docs, texts, empty):
     for r in quality.judge(docs).collect():
         text = texts[r.doc_id] or ""

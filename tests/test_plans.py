@@ -9,6 +9,8 @@ from __future__ import annotations
 import pytest
 
 from starload import jobs
+from starload.operators import deliveries
+from starload.streaming.streams import TEST_DELIVERY
 
 
 def _plan(df) -> str:
@@ -31,6 +33,15 @@ def test_bucketed_staging_join_reads_buckets_without_a_shuffle(spark, data_root,
     assert "Exchange" not in plan
 
 
+def test_scorecard_shuffles_whole_records_once(spark, no_broadcast):
+    tests = spark.createDataFrame([], TEST_DELIVERY).drop("arrived_at")
+    files = spark.createDataFrame([], "file_name string, feed string, sender string, arrived_at timestamp, n_bytes long, n_records long")
+    card = deliveries.sender_quality_scorecard(tests, files, spark.createDataFrame([], "id long"))
+    plan = spark._jvm.PythonSQLUtils.explainString(card._jdf.queryExecution(), "formatted")
+    shuffled = [step.split("\n")[1] for step in plan.split("\n\n") if ") Exchange" in step.lstrip().split("\n")[0]]
+    assert len(shuffled) > 1 and sum("lab_name" in columns for columns in shuffled) == 1
+
+
 def test_red_list_prunes_columns_and_pushes_filters(spark, data_root):
     plan = _plan(jobs.patient_red_list(spark, f"{data_root}/sf0.001"))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]

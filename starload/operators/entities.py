@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.text import fold_accents, normalize_text
 from starload.operators.components import connected_components
+from starload.session import stored
 
 
 def match_keys(patients: DataFrame) -> DataFrame:
@@ -33,6 +34,7 @@ def linked_ids(edges: DataFrame) -> DataFrame:
 
     Each key links its ids to the smallest of them, so a key shared by n ids gives n links.
     """
+    edges = stored(edges, "match-keys")  # read twice
     smallest = edges.groupBy("key").agg(F.min("id").alias("first_id"))
     return connected_components(edges.join(smallest, "key"), "id", "first_id")
 
@@ -69,14 +71,16 @@ def fuzzy_match_keys(patients: DataFrame) -> DataFrame:
     Oak Street" share keys, while two people with similar names at different
     addresses do not. Accents are folded first, as Soundex knows plain letters only.
     """
-    rows = patients.where(F.col("id").isNotNull())
-    first, last, address = (
-        fold_accents(normalize_text(c)) for c in ("first_name", "last_name", "address")
-    )
-    a, b = F.soundex(first), F.soundex(last)
-    names = F.when(first.isNotNull() & last.isNotNull(),
-                   F.concat(F.least(a, b), F.lit("/"), F.greatest(a, b)))
-    number, street = _house_number(address), _street_sound(address)
+    texts = ("first_name", "last_name", "address")
+    # Each step is a selection of its own, so that a text is folded once and not wherever it is used.
+    rows = patients.where(F.col("id").isNotNull()).select("id", *[normalize_text(c).alias(c) for c in texts])
+    rows = rows.select("id", *[fold_accents(c).alias(c) for c in texts])
+    a, b = F.soundex("first_name"), F.soundex("last_name")
+    rows = rows.select("id", a.alias("a"), b.alias("b"), _house_number(F.col("address")).alias("number"),
+                       _street_sound(F.col("address")).alias("street"))
+    names = F.when(F.col("a").isNotNull() & F.col("b").isNotNull(),
+                   F.concat(F.least("a", "b"), F.lit("/"), F.greatest("a", "b")))
+    number, street = F.col("number"), F.col("street")
     keys = rows.select("id", F.explode(F.array(
         F.when(names.isNotNull() & number.isNotNull(), F.concat(F.lit("n#"), names, F.lit("#"), number)),
         F.when(names.isNotNull() & street.isNotNull(), F.concat(F.lit("s#"), names, F.lit("#"), street)),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starload.operators import star
+from starload.operators import entities, star
 from starload.schemas import PATIENT_COLUMNS, PATIENT_TYPES, TEST_COLUMNS, TEST_TYPES, struct_of
 from starload.session import apply_recommended_conf
 
@@ -20,8 +20,18 @@ def _rows(spark, schema: T.StructType, key: str, n: int):
     return spark.range(n).select(*[v.alias(f.name) for v, f in zip(values, schema, strict=True)])
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_star_join_is_spread_over_tasks_however_small_its_tables_are(spark):
     apply_recommended_conf(spark)
     joined = star.star_join(_rows(spark, TESTS, "patient_id", 200), _rows(spark, PATIENTS, "id", 200), hot=[])
     assert joined.count() == 200
     assert joined.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_names_are_folded_once(spark):
+    people = spark.range(1).select("id", *[F.col("id").cast("string").alias(c) for c in ("first_name", "last_name", "address")])
+    keys = entities.fuzzy_match_keys(people)
+    assert _plan(keys).count("translate(") == 3

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starload.operators import entities, star
+from starload.operators import entities, similar, star
 from starload.schemas import PATIENT_COLUMNS, PATIENT_TYPES, TEST_COLUMNS, TEST_TYPES, struct_of
 from starload.session import apply_recommended_conf
 
@@ -35,3 +37,9 @@ def test_names_are_folded_once(spark):
     people = spark.range(1).select("id", *[F.col("id").cast("string").alias(c) for c in ("first_name", "last_name", "address")])
     keys = entities.fuzzy_match_keys(people)
     assert _plan(keys).count("translate(") == 3
+
+
+def test_no_neighbours_beyond_the_radius():
+    spots = pd.DataFrame({"x": [np.array([0.0]), np.array([2.0]), np.array([9.0])], "ids": [np.array([5, 6]), np.array([4]), np.array([3])]})
+    found = list(similar._nearest(np.array([[1.0], [5.5]]), spots, 2, np.array([1.0, 1.0])))
+    assert found == [[(1.0, 4), (1.0, 5)], []]

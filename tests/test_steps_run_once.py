@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from starload.operators import records
+from starload.operators import features, records
 from tests.test_large_tables import PATIENTS, TESTS, _plan, _rows
 
 
@@ -16,3 +16,8 @@ def test_hot_patients_are_looked_up_in_the_tests_as_delivered(spark, monkeypatch
     resends = tests.withColumns({"delivered_at": F.col("arrived_at"), "delivery_id": F.lit(1)})
     records.as_of(tests, resends, patients, "2024-07-01 00:00:00")
     assert len(looked_at) == 2 and not any("Aggregate" in _plan(df) for df in looked_at)
+
+
+def test_training_rows_are_joined_without_the_columns_they_lose(spark):
+    rows = features.training_features(_rows(spark, TESTS, "patient_id", 3), _rows(spark, PATIENTS, "id", 3))
+    assert "lab_name" not in _plan(rows)

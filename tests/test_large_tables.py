@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload.operators import entities, similar, star
+from starload.plans.refresh import write_bucketed_staging
 from starload.schemas import PATIENT_COLUMNS, PATIENT_TYPES, TEST_COLUMNS, TEST_TYPES, struct_of
 from starload.session import apply_recommended_conf
 
@@ -43,3 +47,11 @@ def test_no_neighbours_beyond_the_radius():
     spots = pd.DataFrame({"x": [np.array([0.0]), np.array([2.0]), np.array([9.0])], "ids": [np.array([5, 6]), np.array([4]), np.array([3])]})
     found = list(similar._nearest(np.array([[1.0], [5.5]]), spots, 2, np.array([1.0, 1.0])))
     assert found == [[(1.0, 4), (1.0, 5)], []]
+
+
+def test_shuffles_start_with_more_parts_than_the_session_asks_for(spark):
+    apply_recommended_conf(spark)
+    once = spark.range(9).select((F.col("id") % 5).alias("n")).distinct()
+    assert once.count() == 5
+    parts = re.search(r"hashpartitioning\(.*, (\d+)\)", once._jdf.queryExecution().executedPlan().toString())
+    assert int(parts[1]) > int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -34,12 +34,12 @@ def _plausible(column: str) -> Column:
 
 
 def _with_patient(tests: DataFrame, patients: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Each test with the attributes of its patient's row, one per id; NULL if there is none.
+    """Each distinct test with the attributes of its patient's row, one per id; NULL if there is none.
 
     Patients with very many tests are looked up in the tests as ``delivered``, so that ``tests`` is computed only once.
     """
     about = patients.select("id", "age", "sex", "height", "weight", "doc_id")
-    return salted_join(tests, about, "patient_id", "id", hot_keys(delivered, "patient_id"), default_salts(tests), "left")
+    return salted_join(tests, about, "patient_id", "id", hot_keys(delivered, "patient_id"), default_salts(tests), "left", once=True)
 
 
 def clean_tests(tests: DataFrame, current: DataFrame) -> DataFrame:
@@ -48,11 +48,11 @@ def clean_tests(tests: DataFrame, current: DataFrame) -> DataFrame:
     Pressures that were swapped are put right, ages in days become years, and values that can't be are NULL.
     """
     labs = lab_canonical_names(tests).select(F.col("lab_id").alias("_lab"), "lab_name", "city")
-    repaired = tests.distinct().drop("lab_name", "city").withColumns({
-        "ap_hi": F.expr(f"if({SWAPPED}, ap_lo, ap_hi)"), "ap_lo": F.expr(f"if({SWAPPED}, ap_hi, ap_lo)"), "day": test_day("date")})
+    repaired = _with_patient(tests, current, tests).drop("lab_name", "city").withColumns({
+        "ap_hi": F.expr(f"if({SWAPPED}, ap_lo, ap_hi)"), "ap_lo": F.expr(f"if({SWAPPED}, ap_hi, ap_lo)"), "day": test_day("date"),
+        "age": F.expr(YEARS)})
     # Laboratory ids are 16-bit numbers, so there are at most 65,536 names.
-    named = repaired.join(F.broadcast(labs), F.col("lab_id") == F.col("_lab"), "left").drop("_lab")
-    whole = _with_patient(named, current, tests).withColumn("age", F.expr(YEARS))
+    whole = repaired.join(F.broadcast(labs), F.col("lab_id") == F.col("_lab"), "left").drop("_lab")
     return whole.select(*[_plausible(c) if c in PLAUSIBLE else F.col(c) for c in CLEAN_COLUMNS])
 
 
@@ -69,7 +69,7 @@ def as_of(tests_with_arrival: DataFrame, resends: DataFrame, patients_with_arriv
     corrected = known.join(latest, ["src_file", "delivered_at", "delivery_id"], "left_semi").select(*columns)
     first = tests_with_arrival.where(F.col("arrived_at") <= at).join(latest, "src_file", "left_anti").select(*columns)
     patients = patient_latest(patients_with_arrival.where(F.col("arrived_at").isNull() | (F.col("arrived_at") <= at)))
-    return _with_patient(first.union(corrected).distinct(), patients, tests_with_arrival).select(
+    return _with_patient(first.union(corrected), patients, tests_with_arrival).select(
         *columns, "age", "sex", "height", "weight", "doc_id")
 
 

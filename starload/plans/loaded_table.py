@@ -81,7 +81,7 @@ class LoadedTable:
             new = f"merged-{uuid.uuid4().hex}"
             expected = None
             for _ in range(ATTEMPTS):
-                self._write_evenly(old, new, target, expected)
+                self._evenly(old, target, expected).write.mode("overwrite").parquet(f"{self.location}/{new}")
                 written = self._files([new]).agg(*sizes).first()
                 if not written["large"] and written["small"] <= 1:
                     break
@@ -92,8 +92,8 @@ class LoadedTable:
             [(before["files"], before["bytes"], after["files"], after["bytes"], old)],
             "files_before long, bytes_before long, files_after long, bytes_after long, replaced_folders array<string>")
 
-    def _write_evenly(self, old: list[str], new: str, target: float, expected: int | None) -> None:
-        """Write the rows of the folders ``old`` to ``new`` in files that hold equal shares of the old bytes.
+    def _evenly(self, old: list[str], target: float, expected: int | None) -> DataFrame:
+        """The rows of the folders ``old`` in parts that hold equal shares of the old bytes, one for each new file.
 
         ``expected`` is the size that all of them will have, by default as before.
         """
@@ -106,7 +106,9 @@ class LoadedTable:
         total = files.agg(F.sum("length")).first()[0]
         parts = max(1, round((expected or total) / target))
         place = F.col("start") + F.col("length") * F.col("_index") / F.col("n_rows")
+        # A row for each file is little, so the table's rows are only shuffled to their new files.
+        sources = files.join(counts, "file").select(F.col("file").alias("_file"), "start", "length", "n_rows")
         placed = rows.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_index")).join(
-            files.join(counts, "file").select(F.col("file").alias("_file"), "start", "length", "n_rows"), "_file", "left")
+            F.broadcast(sources), "_file", "left")
         part = F.coalesce(F.least(F.floor(place * parts / total), F.lit(parts - 1)), F.lit(0)).cast("int")
-        placed.repartitionById(parts, part).select(*rows.columns).write.mode("overwrite").parquet(f"{self.location}/{new}")
+        return placed.repartitionById(parts, part).select(*rows.columns)

@@ -79,3 +79,13 @@ def test_a_merge_that_breaks_off_changes_nothing(table, monkeypatch):
             table.merge_small_files(TARGET)
     assert table.folders() == folders
     assert sorted_rows(table.read().collect()) == before
+
+
+def test_rows_are_only_shuffled_to_their_new_files(spark, table):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = table._evenly(table.folders(), TARGET * MEGABYTE, None)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin [_file" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -90,7 +90,8 @@ class FileWarehouse:
             replaced = self.tables["files"].read(before=run + 1).where("replaces")
             if not replaced.isEmpty():
                 since = replaced.groupBy("src_file").agg(F.max("batch_id").alias("since"))
-                rows = rows.join(since, "src_file", "left").where("since is null or batch_id >= since")
+                # A short row for each corrected file, so that the table itself isn't shuffled.
+                rows = rows.join(F.broadcast(since), "src_file", "left").where("since is null or batch_id >= since")
         return rows
 
     def table(self, name: str) -> DataFrame:
@@ -131,6 +132,8 @@ class FileWarehouse:
 
     def _unknown(self, rows: DataFrame, file: str) -> DataFrame:
         """The rows of files that no run has loaded."""
+        if self._last_run()[0] < 0:
+            return rows
         known = self.table("files").select(F.col("src_file").alias(file)).distinct()
         return rows.join(known, file, "left_anti")
 

@@ -189,3 +189,10 @@ def test_a_profile_takes_both_pressures_from_one_test(spark, tmp_path):
     wh = Warehouse(spark, "profiles_" + uuid.uuid4().hex[:12], str(tmp_path / "w"))
     (row,) = known_profiles(update_profiles(wh, tests, patients)).collect()
     assert tuple(row)[6:] == (140, 95, date.fromisoformat("2024-01-04"), 3, date.fromisoformat("2024-01-04"), 3, date.fromisoformat("1900-12-31"), date.fromisoformat("2024-01-05"))
+
+
+def test_the_first_files_are_stored_without_a_shuffle(spark, tmp_path):
+    tests = _tests(spark, _test("a", 1), _test("a", 1), _test("b", 2))
+    rows = FileWarehouse(spark, str(tmp_path / "wh"))._unknown(tests, "src_file")
+    assert rows.count() == 3
+    assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()

@@ -87,14 +87,15 @@ def write_bucketed_staging(spark: SparkSession, tests: DataFrame, patients: Data
     """Store both staging tables bucketed by patient key and sorted as declared.
 
     Returns the fact join of the two stored tables, which reads matching buckets side
-    by side: neither input is shuffled again.
+    by side: neither input is shuffled again. Of a bucket only the patients' keys are held in memory, as the
+    tests aren't sorted by patient and would have to be sorted for a merge.
     """
     wh = Warehouse(spark, database, location, buckets=buckets)
     for name in ("staging_logs", "staging_patient"):
         wh.drop(name)
         wh.create(wh.spec(name))
     stage_feeds(wh, tests, patients)
-    return fact_join(wh.table("staging_logs"), wh.table("staging_patient"), hot=[])
+    return fact_join(wh.table("staging_logs"), wh.table("staging_patient").hint("shuffle_hash"), hot=[])
 
 
 def backfill_fact_range(tests: DataFrame, patients: DataFrame, path: str,

@@ -87,7 +87,7 @@ class Warehouse:
         if self.buckets and spec.bucket_column:
             # Rebalance by the bucket key: buckets map to shuffle partitions, and adaptive
             # execution splits a partition made huge by one hot key over several writers.
-            return rows.hint("rebalance", spec.bucket_column)
+            return rows.hint("rebalance", self.buckets, spec.bucket_column)
         return rows
 
     def _insert(self, name: str, df: DataFrame, table: str, overwrite: bool = False) -> None:

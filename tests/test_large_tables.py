@@ -55,3 +55,16 @@ def test_shuffles_start_with_more_parts_than_the_session_asks_for(spark):
     assert once.count() == 5
     parts = re.search(r"hashpartitioning\(.*, (\d+)\)", once._jdf.queryExecution().executedPlan().toString())
     assert int(parts[1]) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_tests_of_a_bucket_are_not_sorted_for_the_join(spark, tmp_path):
+    tests, patients = _rows(spark, TESTS, "patient_id", 9), _rows(spark, PATIENTS, "id", 6)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = write_bucketed_staging(spark, tests, patients, f"bucketed_{uuid.uuid4().hex[:12]}", str(tmp_path / "b"), 4)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 6
+        assert "ShuffledHashJoin" in plan and "Exchange" not in plan and "Sort " not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

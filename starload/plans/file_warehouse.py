@@ -44,6 +44,8 @@ SCHEMAS = {
 }
 # Tables that each run writes whole; of the others it only writes what is new.
 WHOLE = ("doctor", "laboratory", "red_list")
+# So many new patient rows are sent to all tasks; with more, the stored tests are shuffled to them.
+FEW_PATIENTS = 1_000_000
 # Tables whose rows stop counting when their file is corrected.
 CORRECTED = ("staging_logs", "bloodtest")
 
@@ -160,7 +162,9 @@ class FileWarehouse:
         pairs = fact_join(new_tests, self._rows("staging_patient", run), carry=("src_file",))
         if last >= 0:
             # One run's patients are few next to all tests, so the hot keys of those aren't counted again.
-            pairs = pairs.union(fact_join(self._rows("staging_logs", last), new_patients, hot=[], carry=("src_file",)))
+            few = new_patients.limit(FEW_PATIENTS + 1).count() <= FEW_PATIENTS
+            arrived = F.broadcast(new_patients) if few else new_patients
+            pairs = pairs.union(fact_join(self._rows("staging_logs", last), arrived, hot=[], carry=("src_file",)))
         quarantine = self._add_facts(pairs, run, next_id)
         doctors = dim_doctor(new_patients).union(self._rows("doctor", last).select(*DOCTOR.columns)).distinct()
         labs = dim_laboratory(new_tests).union(self._rows("laboratory", last).select(*LABORATORY.columns)).distinct()

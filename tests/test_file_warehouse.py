@@ -13,6 +13,7 @@ from conftest import sorted_rows
 from starload import jobs
 from starload.operators import fact, features
 from starload.operators.profiles import known_profiles
+from starload.plans import file_warehouse
 from starload.plans.file_warehouse import FileWarehouse
 from starload.plans.refresh import update_history, update_profiles
 from starload.plans.warehouse import Warehouse
@@ -196,3 +197,16 @@ def test_the_first_files_are_stored_without_a_shuffle(spark, tmp_path):
     rows = FileWarehouse(spark, str(tmp_path / "wh"))._unknown(tests, "src_file")
     assert rows.count() == 3
     assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("few", [1, 2])
+def test_stored_tests_meet_new_patients_without_a_shuffle_if_these_are_few(spark, tmp_path, monkeypatch, few):
+    monkeypatch.setattr(file_warehouse, "FEW_PATIENTS", few)
+    joined = []
+    monkeypatch.setattr(file_warehouse, "fact_join", lambda tests, patients, **more: joined.append(patients) or fact.fact_join(
+        tests, patients, **more))
+    wh = FileWarehouse(spark, str(tmp_path / "wh"))
+    wh.add_files(_tests(spark, _test("a", 1), _test("a", 2)), _patients(spark, ("p", 9, "Ann", 5)))
+    added = wh.add_files(_tests(spark), _patients(spark, ("q", 1, "Bob", 5), ("q", 2, "Eve", 6)))
+    assert sorted((r.patient_id, r.doc_id) for r in added.collect()) == [(1, 5), (2, 6)]
+    assert ("strategy=broadcast" in joined[-1]._jdf.queryExecution().analyzed().toString()) == (few == 2)
